@@ -6,6 +6,7 @@ no default, so a run without it fails loudly instead of reading stray data.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -74,8 +75,10 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     return v
 
 
