@@ -200,3 +200,15 @@ SELECT 'authors' AS measure, count(*) AS value FROM authors
 UNION ALL SELECT 'poems', count(*) FROM poems
 UNION ALL SELECT 'lines', count(*) FROM poem_lines
 """
+
+LINE_TOKENS = """
+WITH k AS (
+  SELECT line_id, poem_id, string_split(c, ' ') AS t FROM (
+    SELECT line_id, poem_id,
+           regexp_extract(replace(line_content, '"', ''), '(?s)[a-zA-Z0-9](?:.*[a-zA-Z0-9])?', 0) AS c
+    FROM poem_lines
+  ) WHERE c <> ''
+)
+SELECT line_id, poem_id, CAST(i AS INTEGER) AS token_position, t[i] AS token, lower(t[i]) AS word
+FROM k, range(1, CAST(len(t) AS BIGINT) + 1) r(i)
+"""

@@ -33,6 +33,7 @@ CASES = {
     "tfidf_keywords": sql.TFIDF_KEYWORDS,
     "poem_text_stats": sql.POEM_TEXT_STATS,
     "corpus_summary": sql.CORPUS_SUMMARY,
+    "line_tokens": sql.LINE_TOKENS,
 }
 
 
