@@ -247,6 +247,16 @@ def author_similarity(
     both = both.filter(F.col("a") != F.col("b")).distinct()
     ia = indexed.select(F.col("idx").alias("a"), "author_name")
     ib = indexed.select(F.col("idx").alias("b"), F.col("author_name").alias("other_author"))
-    named_pairs = both.join(ia, "a").join(ib, "b")
+    named_pairs = both.join(ia, "a").join(ib, "b").select("author_name", "other_author", "similarity")
+    # Authors sharing no word have similarity 0 and never meet in the product.
+    # When fewer than k others share a word, the list is filled by name, so
+    # the first 2k + 1 names by code point are enough padding for everyone.
+    first = [r.author_name for r in norms.select("author_name").orderBy("author_name").limit(2 * k + 1).collect()]
+    padding = norms.select(
+        "author_name", F.explode(F.array(*[F.lit(n) for n in first])).alias("other_author")
+    ).filter(F.col("author_name") != F.col("other_author")).withColumn("similarity", F.lit(0.0))
+    named_pairs = named_pairs.unionByName(padding).groupBy("author_name", "other_author").agg(
+        F.max("similarity").alias("similarity")
+    )
     top = top_k_per_group(named_pairs, ["author_name"], [F.desc("similarity"), F.asc("other_author")], k)
     return top.select("author_name", "position", "other_author", F.least(F.lit(1.0), "similarity").alias("similarity"))
