@@ -181,3 +181,22 @@ SELECT f.seq, f.title, f.is_blank,
        CASE WHEN NOT f.is_blank AND m.first_seq < f.seq THEN m.first_seq END AS repeat_of
 FROM flagged f LEFT JOIN firsts m ON f.title = m.title
 """
+
+STREAM_STATUS_COUNTS = """
+SELECT to_timestamp(CAST(floor(epoch(fetched_at) / 3600) * 3600 AS BIGINT)) AS window_start, status, count(*) AS responses
+FROM responses GROUP BY 1, 2
+"""
+
+STREAM_THEME_WORDS = f"""
+WITH {DECODED},
+elems AS (SELECT j->(i - 1) AS rec FROM sized, range(1, n + 1) r(i) WHERE status = 200 AND n IS NOT NULL),
+ls AS (SELECT unnest(CASE WHEN json_type(rec->'lines') = 'ARRAY' THEN CAST(rec->'lines' AS VARCHAR[]) END) AS line FROM elems),
+kept AS (
+  SELECT regexp_extract(replace(line, '"', ''), '(?s)[a-zA-Z0-9](?:.*[a-zA-Z0-9])?', 0) AS c FROM ls WHERE line IS NOT NULL
+),
+tok AS (SELECT unnest(string_split(lower(c), ' ')) AS word FROM kept WHERE c <> '')
+SELECT word, count(*) AS frequency FROM tok
+WHERE length(word) > 2 AND word NOT LIKE '%''%' AND word NOT LIKE '%,'
+  AND word NOT IN (SELECT lower(word) FROM stop_words)
+GROUP BY word
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import cleaning, merge
 from quire.operators import responses as rs
-from quire.sources import catalogs
+from quire.sources import catalogs, fetch
 from quire.sources.corpus import Corpus, open_corpus
 from quire.sources.storage import write_version
 
@@ -30,6 +30,14 @@ def read_title_catalog(spark: SparkSession, path: str) -> DataFrame:
     return catalogs.read_title_catalog(open_corpus(spark, path).title_catalog)
 
 
+def fetch_poems(spark: SparkSession, path: str) -> DataFrame:
+    """Look up every catalog title, answered from the recorded lookup log of
+    the corpus folder, and write the lookups as a new version.  With a live
+    service, pass ``fetch.http_transport(url)`` to ``fetch.fetch_poems``."""
+    c = open_corpus(spark, path)
+    return write_version(fetch.replay_lookups(c.title_catalog, c.responses), "lookups")
+
+
 def dedupe_responses(spark: SparkSession, path: str) -> DataFrame:
     return rs.dedupe_responses(open_corpus(spark, path).responses)
 
