@@ -21,6 +21,7 @@ from quire.functions.wordlists import (
 )
 from quire.operators import tokens as tk
 from quire.operators.ranking import rank_small, top_k, top_k_per_group
+from quire.sources.storage import storage_root
 
 
 def poems_with_authors(poems: DataFrame, authors: DataFrame) -> DataFrame:
@@ -80,6 +81,26 @@ def length_outliers(poems: DataFrame, limit: int = DIVERSITY_MAX_LINES) -> DataF
     return poems.filter(F.col("line_count") > limit).select("poem_id", "poem_title", "line_count")
 
 
+def corpus_word_counts(lines: DataFrame, poems: DataFrame) -> DataFrame:
+    """(word, frequency) over every lower-cased token of stored poems.
+
+    Time-word and theme-word rules look at the word alone, so counting first
+    and filtering the counts gives the same result; jobs that need several of
+    these analyses compute this table once and filter it.
+    """
+    return tk.count_words(tk.words(lines, poems, keep=()))
+
+
+def time_words_from_counts(counts: DataFrame, vocabulary: Sequence[str] = TIME_WORDS, exclude: Sequence[str] = ()) -> DataFrame:
+    vocab = [w for w in vocabulary if w not in set(exclude)]
+    hits = counts.filter(F.col("word").isin(vocab))
+    return rank_small(hits, [F.desc("frequency"), F.asc("word")]).select("word", "frequency", "position")
+
+
+def theme_words_from_counts(counts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    return tk.drop_stop_words(counts.filter(tk.is_theme_word("word")), stop_words)
+
+
 def time_word_frequency(
     lines: DataFrame,
     poems: DataFrame,
@@ -89,8 +110,7 @@ def time_word_frequency(
     """Occurrences of each time word as a whole lower-cased token, ranked."""
     vocab = [w for w in vocabulary if w not in set(exclude)]
     hits = tk.words(lines, poems, keep=()).filter(F.col("word").isin(vocab))
-    counts = tk.count_words(hits)
-    return rank_small(counts, [F.desc("frequency"), F.asc("word")]).select("word", "frequency", "position")
+    return time_words_from_counts(tk.count_words(hits), vocab)
 
 
 def time_word_frequency_no_may(lines: DataFrame, poems: DataFrame) -> DataFrame:
@@ -217,7 +237,9 @@ def bigram_frequency(lines: DataFrame, poems: DataFrame, k: int = 50) -> DataFra
 
 def tfidf_keywords(lines: DataFrame, poems: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` theme words of each poem with the highest tf * ln(N / df)."""
-    tf = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word"))
+    # tf feeds df, N and the scores: checkpoint it so the tokens are made once.
+    storage_root(lines.sparkSession)
+    tf = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word")).checkpoint()
     df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     # N as a scalar subquery: computed once, then read by every task.
     n = tf.select("poem_id").distinct().agg(F.count(F.lit(1))).scalar()

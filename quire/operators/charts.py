@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.functions.wordlists import AMBIGUOUS_TIME_WORDS
 from quire.operators import analytics as an
+from quire.operators.ranking import top_k
 
 
 def length_share(poems: DataFrame) -> DataFrame:
@@ -30,6 +32,12 @@ def author_ranking(poems: DataFrame, authors: DataFrame, k: int = 10) -> DataFra
     return an.top_authors(poems, authors, k)
 
 
+def time_word_share_from_counts(counts: DataFrame) -> DataFrame:
+    freq = an.time_words_from_counts(counts, exclude=AMBIGUOUS_TIME_WORDS)
+    total = freq.agg(F.sum("frequency")).scalar()
+    return freq.select("word", "frequency", (F.col("frequency") / total).alias("share"), "position")
+
+
 def time_word_share(lines: DataFrame, poems: DataFrame) -> DataFrame:
     """Treemap data: each time word's share of all time-word occurrences,
     'may' excluded."""
@@ -38,6 +46,13 @@ def time_word_share(lines: DataFrame, poems: DataFrame) -> DataFrame:
     return freq.select("word", "frequency", (F.col("frequency") / total).alias("share"), "position")
 
 
+def theme_word_weights_from_counts(counts: DataFrame, stop_words: DataFrame, k: int = 50) -> DataFrame:
+    theme = an.theme_words_from_counts(counts, stop_words)
+    top = top_k(theme, [F.desc("frequency"), F.asc("word")], k)
+    top_freq = top.agg(F.max("frequency")).scalar()
+    return top.select("position", "word", "frequency", (F.col("frequency") / top_freq).alias("weight"))
+
+
 def theme_word_weights(lines: DataFrame, poems: DataFrame, stop_words: DataFrame, k: int = 50) -> DataFrame:
     """Word-cloud data: the top ``k`` theme words weighted against the first."""
     top = an.top_theme_words(lines, poems, stop_words, k)

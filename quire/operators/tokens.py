@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import clean_line
+from quire.functions.text import clean_line, has_ascii_alnum
+from quire.operators.layout import spread
 
 # Largest stop-word list that is broadcast to every task; a longer list is
 # joined with a shuffle instead.
@@ -32,8 +33,11 @@ def corpus_lines(lines: DataFrame, poems: DataFrame | None) -> DataFrame:
 def kept_lines(lines: DataFrame, poems: DataFrame | None = None) -> DataFrame:
     """Cleaned lines: quotes deleted, trimmed to the outer ASCII letters or
     digits; null lines and lines left empty are dropped, numbers unchanged."""
-    cleaned = corpus_lines(lines, poems).withColumn("line_content", clean_line("line_content"))
-    return cleaned.filter(F.col("line_content") != "")
+    # A line survives cleaning exactly when it holds an ASCII letter or digit
+    # (quotes are neither); testing that first keeps the cleaning expression
+    # out of the filter, so it runs once per kept line.
+    present = spread(lines).filter(has_ascii_alnum("line_content"))
+    return corpus_lines(present, poems).withColumn("line_content", clean_line("line_content"))
 
 
 def split_tokens(c: Column | str) -> Column:

@@ -12,7 +12,8 @@ from quire.operators import charts
 from quire.operators import cleaning
 from quire.operators import responses as rs
 from quire.sources.corpus import Corpus, open_corpus
-from quire.sources.storage import new_version_path
+from quire.operators.ranking import top_k
+from quire.sources.storage import new_version_path, storage_root
 
 
 def _section(df: DataFrame, name: str, label: str, value: str, extra: str | None = None) -> DataFrame:
@@ -28,12 +29,16 @@ def _section(df: DataFrame, name: str, label: str, value: str, extra: str | None
 def report(c: Corpus) -> DataFrame:
     """Length distribution, top 10 authors, time words and top 20 theme words
     as rows of (section, position, label, value, extra)."""
-    lines = c.lines
+    # Both word sections filter one checkpointed table of corpus word counts.
+    storage_root(c.spark)
+    counts = an.corpus_word_counts(c.lines, c.poems).checkpoint()
+    theme = an.theme_words_from_counts(counts, c.stop_words)
+    top_theme = top_k(theme, [F.desc("frequency"), F.asc("word")], 20)
     parts = [
         _section(an.length_distribution(c.poems), "length_distribution", "length_category", "poem_count"),
         _section(an.top_authors(c.poems, c.authors), "top_authors", "author_name", "poem_count", "total_lines"),
-        _section(an.time_word_frequency(lines, c.poems), "time_words", "word", "frequency"),
-        _section(an.top_theme_words(lines, c.poems, c.stop_words), "theme_words", "word", "frequency"),
+        _section(an.time_words_from_counts(counts), "time_words", "word", "frequency"),
+        _section(top_theme, "theme_words", "word", "frequency"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -70,13 +75,17 @@ def diversity_trend(spark: SparkSession, path: str) -> DataFrame:
 
 
 def chart_datasets(c: Corpus) -> dict[str, DataFrame]:
-    """Every chart dataset of the report, by name."""
-    points = an.word_diversity(c.lines, c.poems)
+    """Every chart dataset of the report, by name.  The word datasets share
+    one checkpointed word-count table and the correlation reads the
+    checkpointed diversity points, so the lines are tokenized twice in all."""
+    storage_root(c.spark)
+    counts = an.corpus_word_counts(c.lines, c.poems).checkpoint()
+    points = an.word_diversity(c.lines, c.poems).checkpoint()
     return {
         "length_share": charts.length_share(c.poems),
         "author_ranking": charts.author_ranking(c.poems, c.authors),
-        "time_word_share": charts.time_word_share(c.lines, c.poems),
-        "theme_word_weights": charts.theme_word_weights(c.lines, c.poems, c.stop_words),
+        "time_word_share": charts.time_word_share_from_counts(counts),
+        "theme_word_weights": charts.theme_word_weights_from_counts(counts, c.stop_words),
         "diversity_points": points,
         "length_diversity_correlation": charts.length_diversity_correlation(points),
     }
