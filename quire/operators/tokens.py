@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import clean_line, has_ascii_alnum
-from quire.operators.layout import spread
 
 # Largest stop-word list that is broadcast to every task; a longer list is
 # joined with a shuffle instead.
@@ -36,7 +35,7 @@ def kept_lines(lines: DataFrame, poems: DataFrame | None = None) -> DataFrame:
     # A line survives cleaning exactly when it holds an ASCII letter or digit
     # (quotes are neither); testing that first keeps the cleaning expression
     # out of the filter, so it runs once per kept line.
-    present = spread(lines).filter(has_ascii_alnum("line_content"))
+    present = lines.filter(has_ascii_alnum("line_content"))
     return corpus_lines(present, poems).withColumn("line_content", clean_line("line_content"))
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quire import schemas
+from quire.operators.layout import spread
 
 
 def table_path(root: str, name: str) -> str:
@@ -44,7 +45,10 @@ class Corpus:
 
     @property
     def lines(self) -> DataFrame:
-        return self.table("poem_lines")
+        """poem_lines, spread over the cluster when its files have fewer
+        splits than the cluster has task slots (the text work after the scan
+        is the heavy part of most jobs)."""
+        return spread(self.table("poem_lines"))
 
     @property
     def stop_words(self) -> DataFrame:
