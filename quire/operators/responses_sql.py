@@ -72,7 +72,8 @@ classified AS (
 
 DEDUPE_RESPONSES = f"""
 WITH {LATEST}
-SELECT * FROM latest
+SELECT seq, request_title, status, body, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at, attempts
+FROM latest
 """
 
 PARSE_POEM_RESPONSES = f"""
@@ -183,7 +184,7 @@ FROM flagged f LEFT JOIN firsts m ON f.title = m.title
 """
 
 STREAM_STATUS_COUNTS = """
-SELECT to_timestamp(CAST(floor(epoch(fetched_at) / 3600) * 3600 AS BIGINT)) AS window_start, status, count(*) AS responses
+SELECT make_timestamp(CAST(floor(epoch(fetched_at) / 3600) * 3600 AS BIGINT) * 1000000) AS window_start, status, count(*) AS responses
 FROM responses GROUP BY 1, 2
 """
 
