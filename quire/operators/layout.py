@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan has fewer partitions
-    than the cluster runs tasks at once (a file with few row groups), so the
-    per-row work after it uses every core.  A large table already has many
-    more splits than that and is returned unchanged, without a shuffle."""
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` on a unique ``key`` when its scan has fewer
+    partitions than the cluster runs tasks at once (a file with few row
+    groups), so the per-row work after it uses every core.  Hashing a unique
+    key spreads rows evenly and, unlike round-robin, needs no sort to stay
+    deterministic on retry.  A large table already has more splits than task
+    slots and is returned unchanged, without a shuffle."""
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target, key) if df.rdd.getNumPartitions() < target else df

@@ -13,14 +13,14 @@ from quire.sources.storage import write_version
 def clean_titles(spark: SparkSession, path: str, mode: str = "abort") -> DataFrame:
     """Write the renamed poems table as a new version; return the title
     report with the blocked rows."""
-    poems = spread(open_corpus(spark, path).poems)
+    poems = spread(open_corpus(spark, path).poems, "poem_id")
     report = write_version(cleaning.clean_titles(poems, mode), "title_report")
     write_version(cleaning.renamed_poems(poems, report), "poems")
     return report
 
 
 def title_fixpoint(spark: SparkSession, path: str) -> DataFrame:
-    return cleaning.title_fixpoint(spread(open_corpus(spark, path).poems))
+    return cleaning.title_fixpoint(spread(open_corpus(spark, path).poems, "poem_id"))
 
 
 def clean_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -48,7 +48,7 @@ class Corpus:
         """poem_lines, spread over the cluster when its files have fewer
         splits than the cluster has task slots (the text work after the scan
         is the heavy part of most jobs)."""
-        return spread(self.table("poem_lines"))
+        return spread(self.table("poem_lines"), "line_id")
 
     @property
     def stop_words(self) -> DataFrame:
