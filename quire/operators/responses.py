@@ -3,8 +3,8 @@
 A seq may be looked up several times (a failure, then a retry) and the log
 may hold exact repeats.  Only the latest row of each seq (greatest
 ``fetched_at``) counts; rows equal in seq and fetched_at are copies.  Bodies
-are decoded once with the declared record schema, and validity is tested on
-the decoded columns, so no Python runs on the executors.
+are parsed once as VARIANT, so every field's JSON type is known, and validity
+is tested on the typed columns; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold_name
-from quire.schemas import POEM_BODY
 
 # Load outcomes, in the order the checks apply.
 OUTCOMES = [
@@ -27,8 +26,6 @@ OUTCOMES = [
     "accepted",
 ]
 
-INT_MAX = 2147483647
-
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:
     """One row per seq: the latest row unchanged, plus ``attempts``, the number
@@ -53,24 +50,54 @@ def _digits(c) -> F.Column:
     return F.regexp_like(c, F.lit(r"^[0-9]+\z"))
 
 
-def parse_line_count(c) -> F.Column:
-    """A JSON integer or a string of ASCII digits, as INT; otherwise null."""
-    return F.when(_digits(c), c.try_cast("int"))
+INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+
+
+def _field(e: F.Column, name: str) -> F.Column:
+    return F.variant_get(e, f"$.{name}", "variant")
+
+
+def _json_type(e: F.Column, name: str) -> F.Column:
+    return F.schema_of_variant(_field(e, name))
+
+
+def record_fields(e: F.Column) -> F.Column:
+    """Typed fields of one record (a VARIANT element of the body array).
+
+    author and title are strings and lines an array only when the JSON value
+    has that type; otherwise they are null.  line_count is a JSON integer, or
+    a string of ASCII digits, that fits an INT; linecount_present tells an
+    absent or null linecount from one of another kind.
+    """
+    lc_type = _json_type(e, "linecount")
+    lc_text = F.try_variant_get(e, "$.linecount", "string")
+    line_count = F.when(lc_type.isin(INTEGER_TYPES), F.try_variant_get(e, "$.linecount", "int")).when(
+        (lc_type == "STRING") & _digits(lc_text), lc_text.try_cast("int")
+    )
+    lc = _field(e, "linecount")
+    return F.struct(
+        F.when(_json_type(e, "author") == "STRING", F.try_variant_get(e, "$.author", "string")).alias("author"),
+        F.when(_json_type(e, "title") == "STRING", F.try_variant_get(e, "$.title", "string")).alias("title"),
+        line_count.alias("line_count"),
+        (lc.isNotNull() & ~F.is_variant_null(lc)).alias("linecount_present"),
+        F.when(_json_type(e, "lines").startswith("ARRAY"), F.try_variant_get(e, "$.lines", "array<string>")).alias(
+            "lines"
+        ),
+    )
 
 
 def decoded(latest: DataFrame) -> DataFrame:
-    """Latest rows with the body's array length and decoded records.
+    """Latest rows with the body's records, decoded once.
 
-    ``json_array_length`` is null for objects and invalid JSON, which keeps a
-    bare object (that ``from_json`` would wrap in an array) out.
+    The body is parsed as VARIANT, so JSON types are known: ``records`` is
+    null unless the body is valid JSON holding an array (a bare object or
+    broken text gives null), and ``n_records`` is the array length.
     """
+    arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
     return latest.select(
-        "seq",
-        "request_title",
-        "status",
-        "body",
-        F.json_array_length("body").alias("n_records"),
-        F.from_json("body", POEM_BODY).alias("records"),
+        "*",
+        F.when(arr.isNotNull(), F.size(arr)).alias("n_records"),
+        F.transform(arr, record_fields).alias("records"),
     )
 
 
@@ -83,7 +110,7 @@ def parse_poem_responses(responses: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("r.author").alias("author"),
         F.col("r.title").alias("title"),
-        parse_line_count(F.col("r.linecount")).alias("line_count"),
+        F.col("r.line_count").alias("line_count"),
         F.col("r.lines").alias("lines"),
     )
 
@@ -119,7 +146,8 @@ def classify(responses: DataFrame, author_catalog: DataFrame, authors: DataFrame
         "n_records",
         rec.getField("author").alias("author"),
         rec.getField("title").alias("title"),
-        rec.getField("linecount").alias("linecount"),
+        rec.getField("line_count").alias("line_count"),
+        rec.getField("linecount_present").alias("linecount_present"),
         rec.getField("lines").alias("lines"),
     )
     early = (
@@ -127,12 +155,15 @@ def classify(responses: DataFrame, author_catalog: DataFrame, authors: DataFrame
         .when(F.col("n_records").isNull(), "not_json_array")
         .when(F.col("n_records") != 1, "not_single_match")
         .when(
-            F.col("author").isNull() | F.col("title").isNull() | F.col("linecount").isNull() | F.col("lines").isNull(),
+            F.col("author").isNull()
+            | F.col("title").isNull()
+            | ~F.col("linecount_present")
+            | F.col("lines").isNull(),
             "missing_field",
         )
-        .when(parse_line_count(F.col("linecount")).isNull(), "bad_linecount")
+        .when(F.col("line_count").isNull(), "bad_linecount")
     )
-    staged = base.withColumn("outcome", early).withColumn("line_count", parse_line_count(F.col("linecount")))
+    staged = base.withColumn("outcome", early)
 
     known = known_author_names(author_catalog, authors).select(
         F.col("author_name").alias("author"), F.lit(True).alias("_known")

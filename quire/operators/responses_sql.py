@@ -31,10 +31,12 @@ sized AS (SELECT *, CAST(json_array_length(j) AS BIGINT) AS n FROM decoded)"""
 RECORD_FIELDS = """
   CASE WHEN json_type(rec->'author') = 'VARCHAR' THEN rec->>'author' END AS author,
   CASE WHEN json_type(rec->'title') = 'VARCHAR' THEN rec->>'title' END AS title,
-  CASE WHEN json_type(rec->'linecount') IN ('VARCHAR', 'UBIGINT', 'BIGINT') THEN rec->>'linecount' END AS lc_raw,
+  json_type(rec->'linecount') AS lc_type, rec->>'linecount' AS lc_raw,
   CASE WHEN json_type(rec->'lines') = 'ARRAY' THEN CAST(rec->'lines' AS VARCHAR[]) END AS lines"""
 
-LINE_COUNT = "CASE WHEN regexp_full_match(lc_raw, '[0-9]+') THEN TRY_CAST(lc_raw AS INTEGER) END"
+# A JSON integer, or a string of ASCII digits, that fits an INT.
+LINE_COUNT = """CASE WHEN lc_type IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(lc_raw AS INTEGER)
+     WHEN lc_type = 'VARCHAR' AND regexp_full_match(lc_raw, '[0-9]+') THEN TRY_CAST(lc_raw AS INTEGER) END"""
 
 KNOWN_NAMES = """
 known AS (SELECT author_name FROM authors UNION SELECT author_name FROM author_catalog WHERE author_name IS NOT NULL)"""
@@ -53,7 +55,7 @@ stage AS (
     CASE WHEN status <> 200 THEN 'http_error'
          WHEN n IS NULL THEN 'not_json_array'
          WHEN n <> 1 THEN 'not_single_match'
-         WHEN author IS NULL OR title IS NULL OR lc_raw IS NULL OR lines IS NULL THEN 'missing_field'
+         WHEN author IS NULL OR title IS NULL OR lc_type IS NULL OR lc_type = 'NULL' OR lines IS NULL THEN 'missing_field'
          WHEN ({LINE_COUNT}) IS NULL THEN 'bad_linecount'
          WHEN author NOT IN (SELECT author_name FROM known) THEN 'unknown_author'
     END AS early

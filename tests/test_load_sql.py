@@ -32,3 +32,39 @@ def test_matches_reference_sql(spark, name, scale):
     path = os.path.join(data_dir(), scale)
     df = getattr(load, name)(spark, path)
     assert_same_rows(df, CASES[name], path)
+
+
+def test_json_types_decide_field_values(spark):
+    from pyspark.sql import functions as F
+
+    from quire.operators import responses as rs
+
+    # Made-up replies with fields of the wrong JSON type.
+    bodies = [
+        (1, '[{"author": 5, "title": "T", "linecount": 3, "lines": ["a"]}]'),
+        (2, '[{"author": "A", "title": "T2", "linecount": 12.5, "lines": ["a"]}]'),
+        (3, '[{"author": "A", "title": "T3", "linecount": "007", "lines": "a"}]'),
+        (4, '[{"author": "A", "title": "T4", "linecount": null, "lines": ["a", null]}]'),
+        (5, '[{"author": "A", "title": "T5", "linecount": 99999999999, "lines": []}]'),
+        (6, '  [{"author": "A", "title": "T6", "linecount": "4", "lines": ["x", null]}]  '),
+        (7, '{"author": "A"}'),
+    ]
+    df = spark.createDataFrame(
+        [(s, f"t{s}", 200, b) for s, b in bodies], "seq long, request_title string, status int, body string"
+    ).withColumn("fetched_at", F.current_timestamp())
+    got = {r.seq: r for r in rs.parse_poem_responses(df).collect()}
+    assert set(got) == {1, 2, 3, 4, 5, 6}
+    assert got[1].author is None and got[1].line_count == 3
+    assert got[2].line_count is None
+    assert got[3].line_count == 7 and got[3].lines is None
+    assert got[4].line_count is None and got[4].lines == ["a", None]
+    assert got[5].line_count is None
+    assert got[6].lines == ["x", None] and got[6].line_count == 4
+    authors = spark.createDataFrame([(1, "A")], "author_id long, author_name string")
+    empty_catalog = spark.createDataFrame([], "entry_seq long, author_name string")
+    empty_poems = spark.createDataFrame([], "poem_id long, author_id long, poem_title string, line_count int, source_title string")
+    outcomes = {r.seq: r.outcome for r in rs.classify_responses(df, empty_catalog, authors, empty_poems).collect()}
+    assert outcomes == {
+        1: "missing_field", 2: "bad_linecount", 3: "missing_field", 4: "missing_field",
+        5: "bad_linecount", 6: "accepted", 7: "not_json_array",
+    }
