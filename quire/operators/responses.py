@@ -128,19 +128,16 @@ def stored_titles(poems: DataFrame) -> DataFrame:
     return a.unionByName(b).distinct()
 
 
-def classify(responses: DataFrame, author_catalog: DataFrame, authors: DataFrame, poems: DataFrame) -> DataFrame:
-    """Every looked-up seq with its outcome and decoded record.
-
-    Columns: seq, request_title, outcome, author, title, line_count, lines.
-    Title precedence: among records that pass every other check and whose
-    title is not stored, the smallest seq of each title is accepted.  That is
-    one aggregate per title (partial aggregation absorbs a very common title)
-    joined back, instead of a window that would put a whole title in one task.
+def reply_checks(replies: DataFrame, author_catalog: DataFrame, authors: DataFrame) -> DataFrame:
+    """The checks that depend on one reply alone, for every row given:
+    seq, fetched_at, request_title, outcome (null when the reply passes and
+    only title precedence is left to decide), author, title, line_count, lines.
     """
-    d = decoded(dedupe_responses(responses))
+    d = decoded(replies)
     rec = F.get(F.col("records"), 0)
     base = d.select(
         "seq",
+        "fetched_at",
         "request_title",
         "status",
         "n_records",
@@ -163,17 +160,27 @@ def classify(responses: DataFrame, author_catalog: DataFrame, authors: DataFrame
         )
         .when(F.col("line_count").isNull(), "bad_linecount")
     )
-    staged = base.withColumn("outcome", early)
-
     known = known_author_names(author_catalog, authors).select(
         F.col("author_name").alias("author"), F.lit(True).alias("_known")
     )
-    staged = staged.join(known, "author", "left")
-    staged = staged.withColumn(
-        "outcome",
-        F.when(F.col("outcome").isNull() & F.col("_known").isNull(), "unknown_author").otherwise(F.col("outcome")),
+    staged = base.withColumn("outcome", early).join(known, "author", "left")
+    outcome = F.when(F.col("outcome").isNull() & F.col("_known").isNull(), "unknown_author").otherwise(F.col("outcome"))
+    return staged.select(
+        "seq", "fetched_at", "request_title", outcome.alias("outcome"), "author", "title", "line_count", "lines"
     )
 
+
+def classify(responses: DataFrame, author_catalog: DataFrame, authors: DataFrame, poems: DataFrame) -> DataFrame:
+    """Every looked-up seq with its outcome and decoded record.
+
+    Columns: seq, request_title, outcome, author, title, line_count, lines.
+    Title precedence: among records that pass every other check and whose
+    title is not stored, the smallest seq of each title is accepted.  That is
+    one aggregate per title (partial aggregation absorbs a very common title)
+    joined back, instead of a window that would put a whole title in one task.
+    """
+    staged = reply_checks(dedupe_responses(responses), author_catalog, authors)
+
     # Titles of candidates and stored titles, one row per title.
     candidates = staged.filter(F.col("outcome").isNull()).select("title", "seq", F.lit(False).alias("_stored"))
     stored = stored_titles(poems).select("title", F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("_stored"))
