@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.text import length_category
+from quire.functions.text import clean_line, length_category
 from quire.functions.wordlists import (
     AMBIGUOUS_TIME_WORDS,
     DIVERSITY_MAX_LINES,
@@ -20,6 +20,7 @@ from quire.functions.wordlists import (
     TIME_WORDS,
 )
 from quire.operators import tokens as tk
+from quire.operators.merge import catalog_names
 from quire.operators.ranking import rank_small, top_k, top_k_per_group
 from quire.sources.storage import storage_root
 
@@ -251,8 +252,6 @@ def tfidf_keywords(lines: DataFrame, poems: DataFrame, stop_words: DataFrame, k:
 def poem_text_stats(lines: DataFrame, poems: DataFrame) -> DataFrame:
     """Per poem: stored lines, lines kept by cleaning, non-empty tokens and
     tokens per kept line."""
-    from quire.functions.text import clean_line
-
     per_line = lines.select(
         "poem_id",
         clean_line("line_content").alias("c"),
@@ -289,3 +288,48 @@ def corpus_summary(authors: DataFrame, poems: DataFrame, lines: DataFrame) -> Da
         return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("measure"), "value")
 
     return count(authors, "authors").unionByName(count(poems, "poems")).unionByName(count(lines, "lines"))
+
+
+def catalog_coverage(author_catalog: DataFrame, authors: DataFrame, poems: DataFrame) -> DataFrame:
+    """Per distinct listed author name: listings, stored author ids with that
+    exact name, and their stored poems (0 when none), to show which listed
+    authors the corpus holds."""
+    listed = catalog_names(author_catalog).select("author_name", "listings")
+    per_author = authors.select("author_id", "author_name").join(
+        poems.groupBy("author_id").agg(F.count(F.lit(1)).alias("_poems")), "author_id", "left"
+    )
+    stored = per_author.groupBy("author_name").agg(
+        F.count(F.lit(1)).alias("stored_ids"), F.coalesce(F.sum("_poems"), F.lit(0)).cast("bigint").alias("stored_poems")
+    )
+    out = listed.join(stored, "author_name", "left")
+    return out.select(
+        "author_name",
+        "listings",
+        F.coalesce("stored_ids", F.lit(0)).cast("bigint").alias("stored_ids"),
+        F.coalesce("stored_poems", F.lit(0)).cast("bigint").alias("stored_poems"),
+    )
+
+
+def line_length_profile(lines: DataFrame, poems: DataFrame) -> DataFrame:
+    """Per length category of the poem: kept lines, and the average words
+    (non-empty tokens) and characters per kept line."""
+    kl = tk.kept_lines(lines, poems).select(
+        "poem_id",
+        F.size(F.array_remove(tk.split_tokens("line_content"), "")).alias("_words"),
+        F.length("line_content").alias("_chars"),
+    )
+    per_poem = kl.groupBy("poem_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("_words").alias("_w"), F.sum("_chars").alias("_c")
+    )
+    cats = poems.select("poem_id", length_category("line_count").alias("length_category"))
+    per_cat = per_poem.join(cats, "poem_id", "inner").groupBy("length_category").agg(
+        F.sum("_lines").cast("bigint").alias("kept_lines"),
+        F.sum("_w").cast("bigint").alias("_w"),
+        F.sum("_c").cast("bigint").alias("_c"),
+    )
+    return per_cat.select(
+        "length_category",
+        "kept_lines",
+        (F.col("_w") / F.col("kept_lines")).alias("words_per_line"),
+        (F.col("_c") / F.col("kept_lines")).alias("chars_per_line"),
+    )

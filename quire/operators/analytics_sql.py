@@ -212,3 +212,29 @@ WITH k AS (
 SELECT line_id, poem_id, CAST(i AS INTEGER) AS token_position, t[i] AS token, lower(t[i]) AS word
 FROM k, range(1, CAST(len(t) AS BIGINT) + 1) r(i)
 """
+
+CATALOG_COVERAGE = """
+WITH listed AS (
+  SELECT author_name, count(*) AS listings FROM author_catalog WHERE author_name IS NOT NULL GROUP BY 1
+),
+stored AS (
+  SELECT a.author_name, count(*) AS stored_ids, coalesce(sum(p.n), 0) AS stored_poems
+  FROM authors a LEFT JOIN (SELECT author_id, count(*) AS n FROM poems GROUP BY 1) p USING (author_id)
+  GROUP BY 1
+)
+SELECT l.author_name, l.listings, CAST(coalesce(s.stored_ids, 0) AS BIGINT) AS stored_ids,
+       CAST(coalesce(s.stored_poems, 0) AS BIGINT) AS stored_poems
+FROM listed l LEFT JOIN stored s USING (author_name)
+"""
+
+LINE_LENGTH_PROFILE = f"""
+WITH {KEPT_LINES},
+per AS (
+  SELECT poem_id, count(*) AS n, sum(len(list_filter(string_split(line_content, ' '), lambda x: x <> ''))) AS w,
+         sum(length(line_content)) AS c
+  FROM kept GROUP BY poem_id
+)
+SELECT {LENGTH_CATEGORY} AS length_category, CAST(sum(n) AS BIGINT) AS kept_lines,
+       sum(w) / sum(n) AS words_per_line, sum(c) / sum(n) AS chars_per_line
+FROM per JOIN poems USING (poem_id) GROUP BY 1
+"""

@@ -121,3 +121,13 @@ def word_counts(spark: SparkSession, path: str) -> DataFrame:
     """Write the corpus word counts for reuse and return them."""
     c = open_corpus(spark, path)
     return write_version(an.word_counts(c.lines, c.poems), "word_counts")
+
+
+def catalog_coverage(spark: SparkSession, path: str) -> DataFrame:
+    c = open_corpus(spark, path)
+    return an.catalog_coverage(c.author_catalog, c.authors, c.poems)
+
+
+def line_length_profile(spark: SparkSession, path: str) -> DataFrame:
+    c = open_corpus(spark, path)
+    return an.line_length_profile(c.lines, c.poems)

@@ -34,6 +34,8 @@ CASES = {
     "poem_text_stats": sql.POEM_TEXT_STATS,
     "corpus_summary": sql.CORPUS_SUMMARY,
     "line_tokens": sql.LINE_TOKENS,
+    "catalog_coverage": sql.CATALOG_COVERAGE,
+    "line_length_profile": sql.LINE_LENGTH_PROFILE,
 }
 
 
@@ -43,7 +45,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_rows(df, CASES[name], sf001)
 
 
-@pytest.mark.parametrize("name", ["time_word_frequency", "top_theme_words", "word_diversity", "tfidf_keywords"])
+@pytest.mark.parametrize("name", ["time_word_frequency", "top_theme_words", "word_diversity", "tfidf_keywords", "catalog_coverage", "line_length_profile"])
 def test_odd_tables(spark, name):
     odd = os.path.join(data_dir(), "odd")
     if not os.path.isdir(odd):
