@@ -78,3 +78,12 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(analyses.length_outliers(spark, sf001))
     assert "PushedFilters: [IsNotNull(line_count), GreaterThan(line_count,5000)]" in plan
     assert "ReadSchema: struct<poem_id:bigint,poem_title:string,line_count:int>" in plan
+
+
+def test_session_settings_apply(spark):
+    from quire.session import CORPUS_SETTINGS, build_session
+
+    session = build_session(extra={"spark.sql.shuffle.partitions": "8"})
+    assert session is spark
+    for key in ("spark.sql.adaptive.skewJoin.enabled", "spark.sql.session.timeZone"):
+        assert session.conf.get(key) == CORPUS_SETTINGS[key]
