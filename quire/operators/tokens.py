@@ -18,15 +18,35 @@ from quire.functions.text import clean_line, has_ascii_alnum
 STOP_WORD_BROADCAST_LIMIT = 1_000_000
 
 
-def corpus_lines(lines: DataFrame, poems: DataFrame | None) -> DataFrame:
-    """Lines whose poem_id is a stored poem (repeated rows kept).
+# Most poem_id values of the lines are in the poems given; when at most this
+# many are not, they are dropped with a filter instead of a join.
+EXCLUDED_POEMS_LIMIT = 100_000
+
 
-    A left-semi join never multiplies rows, and AQE splits the partition of a
-    poem that holds a large share of all lines.
+def corpus_lines(lines: DataFrame, poems: DataFrame | None) -> DataFrame:
+    """Lines whose poem_id is in ``poems`` (repeated rows kept).
+
+    Joining the lines to the poems would shuffle every line by poem_id once
+    the poems are too many to broadcast, and a poem holding a large share of
+    all lines would skew that shuffle.  Usually only a few poem_id values of
+    the lines are missing from ``poems`` (orphans, or poems a filter left
+    out), so those are found first, from the distinct poem_id values of the
+    lines, and dropped with an ``IN`` filter that reaches the scan.  When
+    more than ``EXCLUDED_POEMS_LIMIT`` are missing, the lines are joined to
+    the poems instead, and AQE splits a skewed partition.
     """
     if poems is None:
         return lines
-    return lines.join(poems.select("poem_id"), "poem_id", "left_semi")
+    ids = poems.select("poem_id")
+    excluded = lines.select("poem_id").distinct().join(ids, "poem_id", "left_anti")
+    few = excluded.limit(EXCLUDED_POEMS_LIMIT + 1).collect()
+    if len(few) <= EXCLUDED_POEMS_LIMIT:
+        # A null poem_id is in no poems table; keep it out of the IN list,
+        # where it would make every comparison unknown.
+        missing = [r.poem_id for r in few if r.poem_id is not None]
+        keep = F.col("poem_id").isNotNull()
+        return lines.filter(keep & ~F.col("poem_id").isin(missing) if missing else keep)
+    return lines.join(ids, "poem_id", "left_semi")
 
 
 def kept_lines(lines: DataFrame, poems: DataFrame | None = None) -> DataFrame:

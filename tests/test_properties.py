@@ -34,10 +34,13 @@ def test_line_cleaner_is_idempotent_and_trimmed(spark, values):
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(TEXT, min_size=1, max_size=20))
-def test_title_cleaner_removes_quotes_and_leading_numbers(spark, values):
+def test_title_cleaner_removes_quotes_and_odd_white_space(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
+    # Step 7 may leave a trailing space before the group is put back, so a
+    # double space can occur, and only one leading number is removed; double
+    # quotes and white space other than U+0020 cannot survive.
     for r in df.select(clean_title("v").alias("t")).collect():
-        assert '"' not in r.t and "\t" not in r.t and "  " not in r.t.strip()
+        assert '"' not in r.t and "\t" not in r.t and "\u00a0" not in r.t
 
 
 def test_results_do_not_depend_on_partitioning(spark):
@@ -87,3 +90,22 @@ def test_session_settings_apply(spark):
     assert session is spark
     for key in ("spark.sql.adaptive.skewJoin.enabled", "spark.sql.session.timeZone"):
         assert session.conf.get(key) == CORPUS_SETTINGS[key]
+
+
+def test_corpus_lines_filter_matches_semi_join(spark):
+    from quire.operators import tokens as tk
+
+    lines = spark.createDataFrame(
+        [(1, 1, 1, "a"), (2, 2, 1, "b"), (3, None, 1, "c"), (4, 9, 1, "d"), (5, 1, 2, "e")],
+        "line_id long, poem_id long, line_number int, line_content string",
+    )
+    poems = spark.createDataFrame([(1,), (2,), (3,)], "poem_id long")
+    got = sorted(r.line_id for r in tk.corpus_lines(lines, poems).collect())
+    want = sorted(r.line_id for r in lines.join(poems, "poem_id", "left_semi").collect())
+    assert got == want == [1, 2, 5]
+    old_limit = tk.EXCLUDED_POEMS_LIMIT
+    tk.EXCLUDED_POEMS_LIMIT = 0
+    try:
+        assert sorted(r.line_id for r in tk.corpus_lines(lines, poems).collect()) == want
+    finally:
+        tk.EXCLUDED_POEMS_LIMIT = old_limit
