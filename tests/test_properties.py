@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from hypothesis import HealthCheck, given, settings
@@ -63,7 +65,11 @@ def test_every_seq_gets_exactly_one_outcome(spark):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_core_plans_run_without_python(spark, sf001):
