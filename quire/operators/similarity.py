@@ -174,32 +174,49 @@ def duplicate_poem_texts(lines: DataFrame, poems: DataFrame) -> DataFrame:
     return sig.join(groups, ["_n", "_h1", "_h2"], "inner").select("poem_id", "group_id")
 
 
-def _block_products(block_size: int):
-    """mapInPandas function: for rows (block_a, block_b, ia, wa, ib, wb) of
-    one word, add the outer product of the two sparse vectors to a dense
-    block_size x block_size accumulator per block pair, and emit the nonzero
-    entries when the partition ends."""
+def _block_products(block_size: int, max_blocks: int = 64):
+    """mapInPandas function: rows (block_a, block_b, ia, wa, ib, wb) each hold
+    one word's weights in two author blocks.  Per Arrow batch and block pair
+    the rows become two dense (words x block_size) matrices whose product
+    (BLAS) is added to that pair's accumulator.  At most ``max_blocks``
+    accumulators are kept; beyond that, and at the end, their nonzero entries
+    are emitted as partial dot products, which the caller sums."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple[int, int], np.ndarray] = {}
-        for batch in batches:
-            for ba, bb, ia, wa, ib, wb in zip(
-                batch["block_a"], batch["block_b"], batch["ia"], batch["wa"], batch["ib"], batch["wb"]
-            ):
-                m = acc.get((ba, bb))
-                if m is None:
-                    m = acc[(ba, bb)] = np.zeros((block_size, block_size))
-                m[np.ix_(np.asarray(ia), np.asarray(ib))] += np.outer(np.asarray(wa), np.asarray(wb))
+    # Everything the tasks run is defined in here, so it travels with the
+    # function to the executors.
+    def dense(indices, weights) -> np.ndarray:
+        """Rows of (index, weight) lists as a dense (rows x block_size) matrix."""
+        lengths = np.fromiter((len(x) for x in indices), dtype=np.int64, count=len(indices))
+        m = np.zeros((len(indices), block_size))
+        if lengths.sum():
+            rows = np.repeat(np.arange(len(indices)), lengths)
+            cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in indices])
+            m[rows, cols] = np.concatenate([np.asarray(x, dtype=np.float64) for x in weights])
+        return m
+
+    def emit(acc):
         for (ba, bb), m in acc.items():
             i, j = np.nonzero(m)
             yield pd.DataFrame(
-                {
-                    "a": (ba * block_size + i).astype("int64"),
-                    "b": (bb * block_size + j).astype("int64"),
-                    "dot": m[i, j],
-                }
+                {"a": (ba * block_size + i).astype("int64"), "b": (bb * block_size + j).astype("int64"), "dot": m[i, j]}
             )
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for (ba, bb), rows in batch.groupby(["block_a", "block_b"], sort=False):
+                if (ba, bb) not in acc and len(acc) >= max_blocks:
+                    yield from emit(acc)
+                    acc = {}
+                xa = dense(list(rows["ia"]), list(rows["wa"]))
+                xb = dense(list(rows["ib"]), list(rows["wb"]))
+                product = xa.T @ xb
+                if (ba, bb) in acc:
+                    acc[(ba, bb)] += product
+                else:
+                    acc[(ba, bb)] = product
+        yield from emit(acc)
+
     return run
 
 
@@ -215,17 +232,22 @@ def author_similarity(
     vectors have the highest cosine similarity (ties by name)."""
     per_poem = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word"))
     named = poems_with_authors(poems.select("poem_id", "author_id"), authors)
+    # The counts feed the norms, the author index, the weights and the
+    # padding: checkpoint them (one row per author and word) so the tokens
+    # are made once.
+    storage_root(lines.sparkSession)
     counts = (
         per_poem.join(named, "poem_id", "inner")
         .groupBy("author_name", "word")
         .agg(F.sum("frequency").cast("double").alias("c"))
+        .checkpoint()
     )
     norms = counts.groupBy("author_name").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_norm"))
     # Dense author indices from 0; the order (a hash of the name) only has to
     # be deterministic, and the offsets avoid a global window.
     indexed = assign_offsets(
         norms.select("author_name", F.xxhash64("author_name").alias("_key")), "_key", F.lit(-1).cast("bigint"), "idx"
-    ).select("author_name", "idx")
+    ).select("author_name", "idx").checkpoint()
     unit = (
         counts.join(norms, "author_name")
         .join(indexed, "author_name")
@@ -238,9 +260,13 @@ def author_similarity(
     )
     left = packed.select("word", F.col("blk").alias("block_a"), F.col("v.i").alias("ia"), F.col("v.w").alias("wa"))
     right = packed.select("word", F.col("blk").alias("block_b"), F.col("v.i").alias("ib"), F.col("v.w").alias("wb"))
-    pairs = left.join(right, "word", "inner").filter(F.col("block_a") <= F.col("block_b")).drop("word")
-    n_parts = pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    pairs = pairs.repartition(int(n_parts), "block_a", "block_b")
+    pairs = left.join(right, "word", "inner").filter(F.col("block_a") <= F.col("block_b"))
+    # Spread each block pair over many tasks by a hash of the word, so a few
+    # block pairs (few authors) still use every core.
+    n_parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.withColumn("_shard", F.pmod(F.xxhash64("word"), F.lit(n_parts))).repartition(
+        n_parts, "block_a", "block_b", "_shard"
+    ).drop("word", "_shard")
     dots = pairs.mapInPandas(_block_products(block_size), "a long, b long, dot double")
     dots = dots.groupBy("a", "b").agg(F.sum("dot").alias("similarity"))
     both = dots.unionByName(dots.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
