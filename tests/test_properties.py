@@ -106,12 +106,13 @@ def test_corpus_lines_filter_matches_semi_join(spark):
         "line_id long, poem_id long, line_number int, line_content string",
     )
     poems = spark.createDataFrame([(1,), (2,), (3,)], "poem_id long")
-    got = sorted(r.line_id for r in tk.corpus_lines(lines, poems).collect())
     want = sorted(r.line_id for r in lines.join(poems, "poem_id", "left_semi").collect())
-    assert got == want == [1, 2, 5]
-    old_limit = tk.EXCLUDED_POEMS_LIMIT
-    tk.EXCLUDED_POEMS_LIMIT = 0
+    assert want == [1, 2, 5]
+    limits = (tk.POEM_BROADCAST_LIMIT, tk.EXCLUDED_POEMS_LIMIT)
     try:
-        assert sorted(r.line_id for r in tk.corpus_lines(lines, poems).collect()) == want
+        # Broadcast, then the IN filter, then the shuffled join.
+        for broadcast_limit, excluded_limit in [(10, 10), (0, 10), (0, 0)]:
+            tk.POEM_BROADCAST_LIMIT, tk.EXCLUDED_POEMS_LIMIT = broadcast_limit, excluded_limit
+            assert sorted(r.line_id for r in tk.corpus_lines(lines, poems).collect()) == want
     finally:
-        tk.EXCLUDED_POEMS_LIMIT = old_limit
+        tk.POEM_BROADCAST_LIMIT, tk.EXCLUDED_POEMS_LIMIT = limits
