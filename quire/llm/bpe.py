@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.llm.tables import whole_text
+
 #: Cuts a text into words, numbers, signs and white space before the merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts afresh.
@@ -92,12 +94,12 @@ def _encoder(digest: str, lines: object) -> Encoder:
 class Tokenizer:
     """Encode and decode columns with the ranks of one file.
 
-    The file is read through Spark, so it may lie in any store that Spark reads.
-    A rank file has a fixed size (about 1 MB), so it is broadcast.
+    A rank file has a fixed size (about 1 MB), so it is read once and broadcast.
     """
 
     def __init__(self, spark: SparkSession, rank_file: str):
-        lines = [row.value for row in spark.read.text(rank_file).collect()]
+        with open(rank_file) as file:
+            lines = file.read().splitlines()
         self._digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()
         self._lines = spark.sparkContext.broadcast(lines)
 
@@ -121,10 +123,18 @@ class Tokenizer:
         return F.pandas_udf(text, "binary")(ids)
 
 
-def encode_documents(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """The documents with their token ids in column ``ids``, in place of the text.
+def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """The documents with ``ids`` and ``n_tokens`` in place of the text, and
+    ``restored``: whether decoding gives the text back.
 
-    Null and empty texts get an empty value.  Repeated rows stay; an empty table
-    stays empty.  A column that is already named like ``ids`` is replaced.
+    Null and empty texts have no tokens.  Repeated rows stay; an empty table stays
+    empty.  Columns that already have these names are replaced.
     """
-    return docs.withColumn(ids, Tokenizer(docs.sparkSession, rank_file).encode(F.col(text))).drop(text)
+    tokenizer = Tokenizer(docs.sparkSession, rank_file)
+    encoded = docs.withColumn("ids", tokenizer.encode(F.col(text)))
+    return encoded.withColumns(
+        {
+            "n_tokens": (F.octet_length("ids") / 4).cast("long"),
+            "restored": tokenizer.decode(F.col("ids")) == whole_text(text).cast("binary"),
+        }
+    ).drop(text)

@@ -58,10 +58,14 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_documents(spark, folder), shingle_words=3, radius=2)
 
 
+def default_ranks() -> str:
+    """The rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of what they decode to."""
-    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokenizer = bpe.Tokenizer(spark, rank_file)
+    tokenizer = bpe.Tokenizer(spark, rank_file or default_ranks())
     encoded = read_documents(spark, folder).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
     return encoded.select(
         "doc_id",

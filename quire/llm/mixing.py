@@ -12,10 +12,10 @@ seeded sample of its documents makes up the remaining 0.4.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.tables import stored
+from quire.llm.tables import stored, whole_text
 from quire.llm.totals import running_totals
 
 
@@ -92,7 +92,7 @@ def mix_sources(
         .select("_rank", F.col("_c.row").alias("_closing"))
     )
     extra = F.col("_sampled") | (F.col("row_before") == F.col("_closing"))
-    mixed = dealt.join(closing, "_rank", "left").select(
+    return dealt.join(closing, "_rank", "left").select(
         *rows.columns,
         "source_size",
         "target",
@@ -101,4 +101,25 @@ def mix_sources(
         .cast("long")
         .alias("repeats"),
     )
-    return mixed
+
+
+def mix_documents(
+    docs: DataFrame,
+    sources: DataFrame,
+    size: Column,
+    max_epochs: int,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    seed: int = 11,
+) -> DataFrame:
+    """The mix itself: every document as often as the mix repeats it, with all its
+    columns.  Rows that repeat both id and text get the same number of repeats."""
+    key = F.xxhash64(whole_text(text))
+    rows = docs.select(F.col(doc_id).alias("id"), key.alias("key"), F.col(source).alias("source"), size.alias("size"))
+    named = sources.select(F.col(source).alias("source"), "weight")
+    mixed = mix_sources(rows, named, ["id", "key"], "source", "size", max_epochs, seed)
+    repeats = stored(mixed.groupBy("id", "key").agg(F.min("repeats").alias("repeats")).filter("repeats > 0"), "mix-repeats")
+    texts = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("_id"), key.alias("_key"))
+    taken = texts.join(repeats, texts["_id"].eqNullSafe(repeats["id"]) & (texts["_key"] == repeats["key"]))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")

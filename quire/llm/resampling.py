@@ -28,6 +28,9 @@ from quire.llm.totals import running_totals
 SLOTS = 1 << 16
 #: Labelled texts that the target model is counted on, at most.
 TARGET_SAMPLE = 20_000
+#: Weights are those of a text with this many n-grams, whatever its length; else the small
+#: errors of the two models would add up in long texts until they outweighed everything.
+SCALE = 100.0
 #: Added to each count of both models.
 SMOOTHING = 1.0
 
@@ -73,7 +76,7 @@ def count_models(texts: DataFrame) -> np.ndarray:
 
 
 def log_ratio(models: np.ndarray, text: Column) -> Column:
-    """log p(text | wanted) - log p(text | raw); 0 for a text without n-grams."""
+    """log p(text | wanted) - log p(text | raw), scaled to SCALE n-grams; 0 for a text without any."""
     chances = (models + SMOOTHING) / (models + SMOOTHING).sum(axis=1, keepdims=True)
     ratios = np.log(chances[1] / chances[0])
 
@@ -81,8 +84,9 @@ def log_ratio(models: np.ndarray, text: Column) -> Column:
         found = np.zeros(len(texts))
         for first, part in byte_batches(texts):
             slots, owner = ngram_slots(part)
-            sums = np.bincount(owner, weights=ratios[slots], minlength=len(part.starts) - 1)
-            found[first : first + len(sums)] = sums
+            count = len(part.starts) - 1
+            sums = np.bincount(owner, weights=ratios[slots], minlength=count)
+            found[first : first + count] = SCALE * sums / np.maximum(np.bincount(owner, minlength=count), 1)
         return pd.Series(found)
 
     return F.pandas_udf(score, "double")(text)

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.tables import stored
+from quire.llm.tables import stored, whole_text
 from quire.operators.similarity import connected_components
 
 TREE_SIZE = 4096
@@ -50,14 +50,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
-    """(id, fp) for every row; ``fp`` is the fingerprint as a signed long."""
+    """(id, text_key, fp) for every row: a hash of the text, and the fingerprint as a signed long."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         found = np.fromiter((fingerprint(t, shingle_words) for t in texts), dtype=np.uint64, count=len(texts))
         return pd.Series(found.view(np.int64))
 
-    return docs.select(F.col(doc_id).alias("id"), simhash(F.col(text)).alias("fp"))
+    return docs.select(
+        F.col(doc_id).alias("id"), F.xxhash64(whole_text(text)).alias("text_key"), simhash(F.col(text)).alias("fp")
+    )
 
 
 def tree_links(values: np.ndarray, radius: int) -> np.ndarray:
@@ -137,6 +139,20 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     return found.unionByName(_search(fine, radius))
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, radius: int) -> DataFrame:
+    """(id, text_key, fp, component_id, component) for every row."""
+    if not 0 <= radius <= 6:
+        raise ValueError("radius must be from 0 to 6")
+    marked = stored(fingerprints(docs, doc_id, text, shingle_words), "simhash")
+    groups = stored(marked.groupBy("fp").agg(F.min("id").alias("first")), "simhash-groups")
+    labels = connected_components(fingerprint_links(groups.select("fp"), radius))
+    joined = groups.join(labels.select(F.col("node").alias("fp"), "label"), "fp", "left").withColumn(
+        "label", F.coalesce("label", "fp")
+    )
+    smallest = joined.groupBy("label").agg(F.min("first").alias("component_id"))
+    return marked.join(joined.join(smallest, "label").select("fp", "component_id", F.col("label").alias("component")), "fp")
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, radius: int = 3
 ) -> DataFrame:
@@ -148,16 +164,19 @@ def near_duplicates(
     ids are passed over when the smallest is taken.  Repeated rows stay
     repeated.  An empty table gives an empty result.
     """
-    if not 0 <= radius <= 6:
-        raise ValueError("radius must be from 0 to 6")
-    marked = stored(fingerprints(docs, doc_id, text, shingle_words), "simhash")
-    groups = stored(marked.groupBy("fp").agg(F.min("id").alias("first")), "simhash-groups")
-    labels = connected_components(fingerprint_links(groups.select("fp"), radius))
-    joined = groups.join(labels.select(F.col("node").alias("fp"), "label"), "fp", "left").withColumn(
-        "label", F.coalesce("label", "fp")
-    )
-    smallest = joined.groupBy("label").agg(F.min("first").alias("component_id"))
-    named = joined.join(smallest, "label").select("fp", "component_id")
-    return marked.join(named, "fp").select(
+    return _grouped(docs, doc_id, text, shingle_words, radius).select(
         F.col("id").alias(doc_id), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, radius: int = 3
+) -> DataFrame:
+    """One document of each group, with all its columns: the one with the smallest
+    id, and of several texts under that id any one."""
+    key = F.struct(F.col("id").isNull().alias("none"), "id", "text_key")
+    first = _grouped(docs, doc_id, text, shingle_words, radius).groupBy("component").agg(F.min(key).alias("first"))
+    first = stored(first.select("first.*"), "simhash-first").select(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(whole_text(text)).alias("key"))
+    kept = rows.join(first, rows["id"].eqNullSafe(first["_id"]) & (rows["key"] == first["_key"]), "left_semi")
+    return kept.dropDuplicates(["id", "key"]).select("row.*")
