@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm import bpe, exact, mixing, resampling, sharding, simhash, toxicity
+from quire.llm import bpe, exact, mixing, passages, repeats, resampling, sharding, simhash, toxicity
 from quire.llm import order_minhash as omh
 from quire.llm.tables import read_documents, read_labels, whole_text
 
@@ -159,3 +159,20 @@ def order_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
             omh.likeness(F.col("own"), F.col("next")).alias("near_next"),
         )
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur more than once."""
+    cleaned = repeats.remove_repeats(read_documents(spark, folder), 200)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, small changes allowed."""
+    return passages.shared_passages(read_documents(spark, folder))

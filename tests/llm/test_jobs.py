@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -43,6 +44,7 @@ def folder(request):
         jobs.byte_pair_round_trip,
         jobs.order_fingerprints,
         jobs.byte_shards,
+        jobs.repeated_passages,
     ],
 )
 def test_empty_tables_give_empty_results(spark, empty_folder, job):
@@ -191,3 +193,52 @@ def test_toxicity_on_held_out_labels(spark, corpus):
 def test_toxicity_of_odd_rows(spark, odd_folder):
     rows = jobs.toxicity_scores(spark, odd_folder).collect()
     assert len(rows) == len(documents(spark, odd_folder)) and all(0 <= r.score <= 1 for r in rows)
+
+
+def test_repeated_passages(spark, folder):
+    docs = [(i, t.encode()) for i, t, _ in documents(spark, folder)]
+    seen = defaultdict(int)
+    for _, data in docs:
+        for i in range(len(data) - 199):
+            seen[hash(data[i : i + 200])] += 1
+    want = []
+    for doc_id, data in docs:
+        gone = bytearray(len(data))
+        for i in range(len(data) - 199):
+            if seen[hash(data[i : i + 200])] > 1:
+                gone[i : i + 200] = b"\1" * 200
+        kept = bytes(b for b, g in zip(data, gone) if not g)
+        spans = len(re.findall(b"\1+", bytes(gone)))
+        want.append(str((doc_id, len(data), sum(gone), spans, sha(kept))))
+    assert sorted(str(tuple(r)) for r in jobs.repeated_passages(spark, folder).collect()) == sorted(want)
+
+
+def test_shared_passages(spark, tmp_path):
+    """Made-up texts: random words with a planted passage, changed in a few places."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, short = words(60), words(20)
+    changed = [w if i % 15 != 7 else "other" for i, w in enumerate(passage)]
+    texts = {
+        0: words(200),
+        1: words(100) + passage + words(80),
+        2: words(30) + passage + words(10),
+        3: passage + words(50),
+        4: words(70) + changed[:30] + ["more"] + changed[30:],
+        5: words(90) + short + words(90),
+        6: short + words(100),
+        7: [],
+    }
+    rows = [(i, " ".join(t)) for i, t in texts.items()]
+    spark.createDataFrame([*rows, (8, None), rows[0]], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in jobs.shared_passages(spark, str(tmp_path)).collect()}
+    assert set(found) == {2, 3, 4} and {r.other_id for r in found.values()} == {1}
+    for i, start in ((2, 30), (3, 0)):
+        assert (found[i].start, found[i].end, found[i].other_start, found[i].similarity) == (start, start + 60, 100, 1.0)
+    assert 0.8 <= found[4].similarity < 1 and found[4].end - found[4].start >= 50
+
+
+def test_shared_passages_of_odd_rows(spark, odd_folder, empty_folder):
+    pairs = {(r.doc_id, r.other_id) for r in jobs.shared_passages(spark, odd_folder).collect()}
+    assert pairs == {(7, 6)}
+    assert jobs.shared_passages(spark, empty_folder).count() == 0
