@@ -18,7 +18,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 #: A random 64-bit value for each byte.
 _VALUES = np.random.default_rng(42).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bytes in one numpy batch; longer texts are batches of their own.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=2)
@@ -67,11 +67,12 @@ class ByteTexts:
         return edges[:-1][inside], edges[1:][inside]
 
 
-def byte_batches(texts: Iterable[str | None]) -> Iterator[tuple[int, ByteTexts]]:
-    """Batches of about ``BATCH_BYTES``, each with the index of its first text."""
+def byte_batches(texts: Iterable[str | None], lower: bool = False) -> Iterator[tuple[int, ByteTexts]]:
+    """Batches of about ``BATCH_BYTES``, each with the index of its first text, in lower case if asked."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "surrogatepass")
+        text = text or ""
+        data = (text.lower() if lower else text).encode("utf-8", "surrogatepass")
         if held and size + len(data) > BATCH_BYTES:
             yield first, ByteTexts(held)
             first, held, size = i, [], 0

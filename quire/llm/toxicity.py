@@ -50,10 +50,6 @@ def _terms(texts: ByteTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, whole, parts
 
 
-def _lowered(texts: pd.Series) -> pd.Series:
-    return texts.str.lower()
-
-
 def learn_lexicon(labelled: DataFrame) -> np.ndarray:
     """Hashes of the terms that mark toxic texts, from (text, toxic) rows.
 
@@ -64,7 +60,7 @@ def learn_lexicon(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             toxic = batch["toxic"].to_numpy(dtype=bool)
-            for first, part in byte_batches(_lowered(batch["text"])):
+            for first, part in byte_batches(batch["text"], lower=True):
                 starts, whole, parts = _terms(part)
                 owner = part.text_of(starts)
                 seen = np.unique(np.stack([np.concatenate([whole, *parts]), np.tile(owner, 1 + len(parts)).astype(np.uint64)]), axis=1)
@@ -98,7 +94,7 @@ def dense_features(lexicon: np.ndarray, text: Column) -> Column:
     def measure(texts: pd.Series) -> pd.Series:
         found = np.zeros((len(texts), len(FEATURES)))
         capitals = texts.str.count(r"[A-Z]").to_numpy()
-        for first, part in byte_batches(_lowered(texts)):
+        for first, part in byte_batches(texts, lower=True):
             count = len(part.starts) - 1
             starts, whole, parts = _terms(part)
             owner = part.text_of(starts)
