@@ -30,8 +30,8 @@ from quire.llm.tables import stored, whole_text
 
 CORE = 64
 #: Runs of one core that are compared within one task; larger groups are spread by window.
-GROUP = 20_000
-TASK_RUNS = 1 << 16
+GROUP = 4096
+TASK_RUNS = 1 << 13
 
 
 def window_runs(texts: ByteTexts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
