@@ -26,7 +26,7 @@ from quire.llm.tables import whole_text
 #: Cuts a text into words, numbers, signs and white space before the merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
