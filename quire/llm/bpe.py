@@ -14,12 +14,14 @@ import base64
 import hashlib
 import heapq
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quire.llm.tables import whole_text
 
@@ -27,6 +29,8 @@ from quire.llm.tables import whole_text
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers before it starts afresh.
 REMEMBERED = 250_000
+#: Texts that a task holds with their ids at a time.
+SLICE = 256
 
 
 def read_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -91,36 +95,29 @@ def _encoder(digest: str, lines: object) -> Encoder:
     return Encoder(read_ranks(lines.value))
 
 
-class Tokenizer:
-    """Encode and decode columns with the ranks of one file.
+def encode_and_decode(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """The documents with ``ids`` (little-endian 32-bit integers) and ``decoded``
+    (the bytes that the ids stand for) added.
 
-    A rank file has a fixed size (about 1 MB), so it is read once and broadcast.
+    Rows go through a task in small slices, so that its memory holds few texts at a
+    time.  A rank file has a fixed size (about 1 MB), so it is read once and broadcast.
     """
+    with open(rank_file) as file:
+        lines = file.read().splitlines()
+    digest, ranks = hashlib.sha256("\n".join(lines).encode()).hexdigest(), docs.sparkSession.sparkContext.broadcast(lines)
 
-    def __init__(self, spark: SparkSession, rank_file: str):
-        with open(rank_file) as file:
-            lines = file.read().splitlines()
-        self._digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()
-        self._lines = spark.sparkContext.broadcast(lines)
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(digest, ranks)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                ids = [encoder.encode(t) for t in part.column(text).to_pylist()]
+                new = [pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, "ids", "decoded"])
 
-    def encode(self, text: Column) -> Column:
-        """The ids of a text as little-endian 32-bit integers; null and empty texts have none."""
-        digest, lines = self._digest, self._lines
-
-        def ids(texts: pd.Series) -> pd.Series:
-            return texts.map(_encoder(digest, lines).encode)
-
-        # Marked so that Spark keeps the result instead of encoding again for each use.
-        return F.pandas_udf(ids, "binary").asNondeterministic()(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for."""
-        digest, lines = self._digest, self._lines
-
-        def text(values: pd.Series) -> pd.Series:
-            return values.map(_encoder(digest, lines).decode)
-
-        return F.pandas_udf(text, "binary")(ids)
+    docs = docs.drop("ids", "decoded")
+    fields = [T.StructField(name, T.BinaryType()) for name in ("ids", "decoded")]
+    return docs.mapInArrow(convert, T.StructType(docs.schema.fields + fields))
 
 
 def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
@@ -128,13 +125,11 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> Dat
     ``restored``: whether decoding gives the text back.
 
     Null and empty texts have no tokens.  Repeated rows stay; an empty table stays
-    empty.  Columns that already have these names are replaced.
+    empty.  Columns that already have these names are replaced, as is ``decoded``.
     """
-    tokenizer = Tokenizer(docs.sparkSession, rank_file)
-    encoded = docs.withColumn("ids", tokenizer.encode(F.col(text)))
-    return encoded.withColumns(
-        {
-            "n_tokens": (F.octet_length("ids") / 4).cast("long"),
-            "restored": tokenizer.decode(F.col("ids")) == whole_text(text).cast("binary"),
-        }
-    ).drop(text)
+    return (
+        encode_and_decode(docs, rank_file, text)
+        .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+        .withColumn("restored", F.col("decoded") == whole_text(text).cast("binary"))
+        .drop(text, "decoded")
+    )

@@ -65,13 +65,13 @@ def default_ranks() -> str:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of what they decode to."""
-    tokenizer = bpe.Tokenizer(spark, rank_file or default_ranks())
-    encoded = read_documents(spark, folder).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    encoded = bpe.encode_and_decode(docs, rank_file or default_ranks())
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
