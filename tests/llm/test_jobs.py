@@ -180,7 +180,7 @@ def test_resampling_of_odd_rows(spark, odd_folder):
 
 
 def test_toxicity_on_held_out_labels(spark, corpus):
-    folder = corpus.replace("sf0.001", "sf0.01")
+    folder = os.path.join(os.path.dirname(corpus), "sf0.1")
     toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
     rows = [r for r in jobs.toxicity_scores(spark, folder).collect()]
     assert all(0 <= r.score <= 1 and r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in rows)
