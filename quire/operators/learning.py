@@ -114,25 +114,26 @@ def theme_topics(
     poems: DataFrame,
     stop_words: DataFrame,
     topics: int = 8,
-    vocabulary: int = 1000,
+    slots: int = 1024,
     top_words: int = 10,
     max_iter: int = 20,
     seed: int = 7,
 ) -> DataFrame:
     """Fit LDA on theme-word counts and return each poem's topic mix with the
-    topic's top words: (poem_id, topic, weight, topic_words)."""
+    topic's top words: (poem_id, topic, weight, topic_words).
+
+    Every theme word counts: words are hashed to ``slots``, and a slot is named
+    after its most frequent word."""
     theme = tk.theme_words(lines, poems, stop_words, keep=("poem_id",))
     tf = tk.count_words(theme, by=("poem_id", "word"))
-    vocab = top_k(tk.count_words(theme), [F.desc("frequency"), F.asc("word")], vocabulary, "term").select(
-        "word", (F.col("term") - 1).alias("term")
-    )
-    entries = tf.join(F.broadcast(vocab), "word", "inner")
+    slot = F.pmod(F.xxhash64("word"), F.lit(slots)).cast("int")
+    vocab = tk.count_words(theme).groupBy(slot.alias("term")).agg(F.max_by("word", F.struct("frequency", "word")).alias("word"))
+    entries = tf.groupBy("poem_id", slot.alias("term")).agg(F.sum("frequency").alias("frequency"))
     per_poem = entries.groupBy("poem_id").agg(
         F.map_from_entries(F.collect_list(F.struct("term", F.col("frequency").cast("double")))).alias("_m")
     )
-    # Vectors have ``vocabulary`` slots; a smaller corpus leaves the tail zero.
     dense = F.transform(
-        F.sequence(F.lit(0), F.lit(vocabulary - 1)), lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(0.0))
+        F.sequence(F.lit(0), F.lit(slots - 1)), lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(0.0))
     )
     # LDA makes one pass per iteration; start it from checkpointed vectors.
     storage_root(lines.sparkSession)

@@ -18,41 +18,12 @@ from quire.functions.text import clean_line, has_ascii_alnum
 STOP_WORD_BROADCAST_LIMIT = 1_000_000
 
 
-# Poem id lists up to this many rows (8 bytes each) are broadcast to the tasks.
-POEM_BROADCAST_LIMIT = 2_000_000
-
-# Most poem_id values of the lines are in the poems given; when at most this
-# many are not, they are dropped with a filter instead of a join.
-EXCLUDED_POEMS_LIMIT = 100_000
-
-
 def corpus_lines(lines: DataFrame, poems: DataFrame | None) -> DataFrame:
-    """Lines whose poem_id is in ``poems`` (repeated rows kept), without
-    shuffling the lines whenever that can be avoided:
-
-    1. when a count shows at most ``POEM_BROADCAST_LIMIT`` poems, their ids
-       are broadcast and the lines semi-join them where they are read;
-    2. otherwise the poem_id values of the lines missing from ``poems`` are
-       found from the distinct ids of the lines; when there are at most
-       ``EXCLUDED_POEMS_LIMIT`` of them (orphans, or poems a filter left out)
-       they are dropped with an ``IN`` filter that reaches the scan;
-    3. otherwise the lines are joined to the poems with a shuffle, and AQE
-       splits the partition of a poem that holds a large share of the lines.
-    """
-    if poems is None:
-        return lines
-    ids = poems.select("poem_id")
-    if ids.limit(POEM_BROADCAST_LIMIT + 1).count() <= POEM_BROADCAST_LIMIT:
-        return lines.join(F.broadcast(ids), "poem_id", "left_semi")
-    excluded = lines.select("poem_id").distinct().join(ids, "poem_id", "left_anti")
-    few = excluded.limit(EXCLUDED_POEMS_LIMIT + 1).collect()
-    if len(few) <= EXCLUDED_POEMS_LIMIT:
-        # A null poem_id is in no poems table; keep it out of the IN list,
-        # where it would make every comparison unknown.
-        missing = [r.poem_id for r in few if r.poem_id is not None]
-        keep = F.col("poem_id").isNotNull()
-        return lines.filter(keep & ~F.col("poem_id").isin(missing) if missing else keep)
-    return lines.join(ids, "poem_id", "left_semi")
+    """Lines whose poem_id is in ``poems`` (repeated rows kept).
+
+    Spark broadcasts the ids when they are few, and otherwise splits the
+    partition of a poem that holds a large share of the lines."""
+    return lines if poems is None else lines.join(poems.select("poem_id"), "poem_id", "left_semi")
 
 
 def kept_lines(lines: DataFrame, poems: DataFrame | None = None) -> DataFrame:

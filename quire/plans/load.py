@@ -82,11 +82,12 @@ def merge_poems(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the accepted poems as received, numbered by position, with
-    new line ids and the new poem ids."""
+    """Write stored plus new lines as a new version of poem_lines; return the
+    lines of the accepted poems as received, numbered by position."""
     c = open_corpus(spark, path)
     staged = write_version(_added_poems(c), "added_poems")
-    lines = merge.new_lines(staged, c.lines)
+    lines = write_version(merge.new_lines(staged, c.lines), "added_lines")
+    write_version(c.lines.unionByName(lines.drop("seq")), "poem_lines")
     return lines.select("seq", "line_number", "line_content")
 
 

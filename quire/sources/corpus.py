@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quire import schemas
-from quire.operators.layout import spread
 
 
 def table_path(root: str, name: str) -> str:
@@ -45,10 +44,7 @@ class Corpus:
 
     @property
     def lines(self) -> DataFrame:
-        """poem_lines, spread over the cluster when its files have fewer
-        splits than the cluster has task slots (the text work after the scan
-        is the heavy part of most jobs)."""
-        return spread(self.table("poem_lines"), "line_id")
+        return self.table("poem_lines")
 
     @property
     def stop_words(self) -> DataFrame:
@@ -68,4 +64,6 @@ class Corpus:
 
 
 def open_corpus(spark: SparkSession, root: str) -> Corpus:
+    # A reply may name a field twice; it is valid JSON all the same.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return Corpus(spark, root)

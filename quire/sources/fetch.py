@@ -16,6 +16,7 @@ instead of the service, for offline runs and reprocessing.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.parse
@@ -50,7 +51,7 @@ def http_transport(base_url: str, timeout: float = 10.0, retries: int = 3, backo
                 status, body = err.code, err.read().decode("utf-8", errors="replace")
                 if status not in RETRY_STATUSES:
                     return status, body
-            except (urllib.error.URLError, TimeoutError) as err:
+            except (OSError, http.client.HTTPException) as err:
                 status, body = 0, str(err)
             time.sleep(backoff * (2**attempt))
         return status, body

@@ -68,3 +68,14 @@ def test_json_types_decide_field_values(spark):
         1: "missing_field", 2: "bad_linecount", 3: "missing_field", 4: "missing_field",
         5: "bad_linecount", 6: "accepted", 7: "not_json_array",
     }
+
+
+def test_a_renamed_poem_keeps_its_received_title(spark):
+    from quire.operators import cleaning
+
+    poems = spark.createDataFrame(
+        [(1, 1, "1. Rain.", 3, None), (2, 1, "Snow", 3, None)],
+        "poem_id long, author_id long, poem_title string, line_count int, source_title string",
+    )
+    renamed = cleaning.renamed_poems(poems, cleaning.clean_titles(poems, "abort")).collect()
+    assert {r.poem_id: (r.poem_title, r.source_title) for r in renamed} == {1: ("Rain", "1. Rain."), 2: ("Snow", None)}

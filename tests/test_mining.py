@@ -236,7 +236,7 @@ def test_theme_topics_shape(spark):
     texts = {pid: _random_poem(rng, 4, 6) for pid in range(1, 31)}
     lines, poems = _corpus(spark, texts)
     stops = spark.createDataFrame([("the", "standard")], "word string, list_name string")
-    out = learning.theme_topics(lines, poems, stops, topics=3, vocabulary=50, max_iter=5).collect()
+    out = learning.theme_topics(lines, poems, stops, topics=3, slots=50, max_iter=5).collect()
     by_poem: dict[int, float] = {}
     for r in out:
         by_poem[r.poem_id] = by_poem.get(r.poem_id, 0.0) + r.weight

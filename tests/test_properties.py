@@ -98,7 +98,7 @@ def test_session_settings_apply(spark):
         assert session.conf.get(key) == CORPUS_SETTINGS[key]
 
 
-def test_corpus_lines_filter_matches_semi_join(spark):
+def test_corpus_lines_are_those_of_given_poems(spark):
     from quire.operators import tokens as tk
 
     lines = spark.createDataFrame(
@@ -106,13 +106,4 @@ def test_corpus_lines_filter_matches_semi_join(spark):
         "line_id long, poem_id long, line_number int, line_content string",
     )
     poems = spark.createDataFrame([(1,), (2,), (3,)], "poem_id long")
-    want = sorted(r.line_id for r in lines.join(poems, "poem_id", "left_semi").collect())
-    assert want == [1, 2, 5]
-    limits = (tk.POEM_BROADCAST_LIMIT, tk.EXCLUDED_POEMS_LIMIT)
-    try:
-        # Broadcast, then the IN filter, then the shuffled join.
-        for broadcast_limit, excluded_limit in [(10, 10), (0, 10), (0, 0)]:
-            tk.POEM_BROADCAST_LIMIT, tk.EXCLUDED_POEMS_LIMIT = broadcast_limit, excluded_limit
-            assert sorted(r.line_id for r in tk.corpus_lines(lines, poems).collect()) == want
-    finally:
-        tk.POEM_BROADCAST_LIMIT, tk.EXCLUDED_POEMS_LIMIT = limits
+    assert sorted(r.line_id for r in tk.corpus_lines(lines, poems).collect()) == [1, 2, 5]
