@@ -100,3 +100,8 @@ def length_category(c: Column | str = "line_count") -> Column:
 def has_ascii_alnum(c: Column | str, alnum: str = ASCII_ALNUM) -> Column:
     """True when the text still holds a letter or digit once double quotes go."""
     return F.regexp_like(F.translate(_col(c), '"', ""), F.lit(f"[{alnum}]"))
+
+
+def kept_line_count(c: Column | str = "lines") -> Column:
+    """How many lines of an array survive cleaning."""
+    return F.size(F.filter(_col(c), lambda x: x.isNotNull() & has_ascii_alnum(x))).cast("int")

@@ -333,3 +333,42 @@ def line_length_profile(lines: DataFrame, poems: DataFrame) -> DataFrame:
         (F.col("_w") / F.col("kept_lines")).alias("words_per_line"),
         (F.col("_c") / F.col("kept_lines")).alias("chars_per_line"),
     )
+
+
+def time_word_themes(
+    lines: DataFrame,
+    poems: DataFrame,
+    stop_words: DataFrame,
+    k: int = 10,
+    vocabulary: Sequence[str] = TIME_WORDS,
+    exclude: Sequence[str] = AMBIGUOUS_TIME_WORDS,
+) -> DataFrame:
+    """For each time word the ``k`` theme words most tied to it, by
+    ``poems * ln(N * poems / (n(time word) * n(theme word)))``, where the counts
+    are of poems that hold the words and N is the number of poems with text.
+
+    A poem holds each time word once at most, so pairing its theme words with
+    them adds a bounded number of rows per theme word.
+    """
+    vocab = [w for w in vocabulary if w not in set(exclude)]
+    storage_root(lines.sparkSession)
+    words = tk.words(lines, poems).filter(tk.is_theme_word("word") | F.col("word").isin(vocab))
+    present = words.distinct().checkpoint()
+    total = tk.kept_lines(lines, poems).agg(F.countDistinct("poem_id")).scalar()
+
+    times = present.filter(F.col("word").isin(vocab)).withColumnRenamed("word", "time_word")
+    themes = tk.drop_stop_words(present.filter(tk.is_theme_word("word")), stop_words)
+    n_time = times.groupBy("time_word").agg(F.count(F.lit(1)).alias("_n_time"))
+    n_theme = themes.groupBy("word").agg(F.count(F.lit(1)).alias("_n_theme"))
+    together = (
+        times.join(themes, "poem_id")
+        .filter(F.col("time_word") != F.col("word"))
+        .groupBy("time_word", "word")
+        .agg(F.count(F.lit(1)).alias("poems"))
+    )
+    expected = F.col("_n_time").cast("double") * F.col("_n_theme")
+    scored = together.join(n_time, "time_word").join(n_theme, "word").withColumn(
+        "score", F.col("poems") * F.log(total.cast("double") * F.col("poems") / expected)
+    )
+    top = top_k_per_group(scored, ["time_word"], [F.desc("score"), F.asc("word")], k)
+    return top.select("time_word", "position", "word", "poems", "score")

@@ -238,3 +238,19 @@ SELECT {LENGTH_CATEGORY} AS length_category, CAST(sum(n) AS BIGINT) AS kept_line
        sum(w) / sum(n) AS words_per_line, sum(c) / sum(n) AS chars_per_line
 FROM per JOIN poems USING (poem_id) GROUP BY 1
 """
+
+TIME_WORD_THEMES = f"""
+WITH {THEME_TOKENS},
+times AS (SELECT DISTINCT poem_id, word AS time_word FROM tok WHERE word IN {TIME_WORD_LIST} AND word <> 'may'),
+themes AS (SELECT DISTINCT poem_id, word FROM theme),
+total AS (SELECT count(DISTINCT poem_id) AS n FROM tok WHERE word <> ''),
+scored AS (
+  SELECT time_word, word, count(*) AS poems,
+         count(*) * ln(CAST((SELECT n FROM total) AS DOUBLE) * count(*)
+           / (CAST((SELECT count(*) FROM times x WHERE x.time_word = t.time_word) AS DOUBLE)
+              * (SELECT count(*) FROM themes y WHERE y.word = h.word))) AS score
+  FROM times t JOIN themes h USING (poem_id) WHERE time_word <> word GROUP BY time_word, word
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY time_word ORDER BY score DESC, word) AS INTEGER) AS position FROM scored)
+SELECT time_word, position, word, poems, score FROM ranked WHERE position <= 10
+"""

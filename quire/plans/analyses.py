@@ -131,3 +131,8 @@ def catalog_coverage(spark: SparkSession, path: str) -> DataFrame:
 def line_length_profile(spark: SparkSession, path: str) -> DataFrame:
     c = open_corpus(spark, path)
     return an.line_length_profile(c.lines, c.poems)
+
+
+def time_word_themes(spark: SparkSession, path: str) -> DataFrame:
+    c = open_corpus(spark, path)
+    return an.time_word_themes(c.lines, c.poems, c.stop_words)

@@ -2,9 +2,9 @@
 
 ``ingest_corpus`` runs the whole load in order: classify every looked-up seq,
 add new catalog authors, add accepted poems and their lines, clean titles and
-lines, and write authors, poems, poem_lines and a rejects table as new
-versions.  It reads one corpus version and never writes over it, so a failed
-run leaves the previous version intact and a rerun over the new version adds
+lines, and write authors, poems, poem_lines and a rejects table as one new
+corpus version.  It never writes over the version it reads, so a failed run
+leaves that intact, and loading the same batch into the new version adds
 nothing.
 """
 
@@ -15,11 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.text import kept_line_count
 from quire.operators import cleaning, merge
 from quire.operators import responses as rs
+from quire.plans import report
 from quire.sources import catalogs, fetch
 from quire.sources.corpus import Corpus, open_corpus
 from quire.sources.storage import write_version
+from quire.sources.versions import CorpusWriter
 
 
 def read_author_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -93,48 +96,62 @@ def append_lines(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass
 class IngestResult:
-    """The written versions of one load, and the per-seq summary."""
+    """One load: the new corpus version, and what the batch did."""
 
-    authors: DataFrame
-    poems: DataFrame
-    lines: DataFrame
+    corpus: Corpus
     rejects: DataFrame
     title_report: DataFrame
     accepted: DataFrame
 
 
-def ingest(c: Corpus, title_mode: str = "abort") -> IngestResult:
-    """Run the full load of one batch over a corpus and write every table."""
-    classified = write_version(rs.classify(c.responses, c.author_catalog, c.authors, c.poems), "load_outcomes")
-    rejects = write_version(
-        classified.filter(F.col("outcome") != "accepted").select("seq", "request_title", "outcome"), "rejects"
+def ingest(batch: Corpus, stored: Corpus | None = None, title_mode: str = "abort", root: str | None = None) -> IngestResult:
+    """Load the lookups of ``batch`` into the corpus ``stored`` (by default the
+    tables beside the lookups) and store the result as one new version.
+
+    The version holds authors, poems, poem_lines and the stop words, so every
+    analysis runs on its folder, and the rejects with their reasons."""
+    stored = stored or batch
+    out = CorpusWriter(batch.spark, root=root)
+    classified = write_version(
+        rs.classify(batch.responses, batch.author_catalog, stored.authors, stored.poems), "load_outcomes", root
+    )
+    rejects = out.write(
+        "rejects", classified.filter(F.col("outcome") != "accepted").select("seq", "request_title", "outcome")
     )
 
-    new_authors = merge.merge_authors(c.author_catalog, c.authors)
-    authors = write_version(c.authors.unionByName(new_authors), "authors")
+    new_authors = merge.merge_authors(batch.author_catalog, stored.authors)
+    authors = out.write("authors", stored.authors.unionByName(new_authors))
     names = authors.groupBy("author_name").agg(F.min("author_id").alias("author_id"))
 
-    added = write_version(merge.new_poems(classified, names, c.poems), "added_poems")
-    merged = merge.merge_poems(c.poems, added)
-    titles = write_version(cleaning.clean_titles(merged, title_mode), "title_report")
-    poems = write_version(cleaning.renamed_poems(merged, titles), "poems")
-
-    appended = merge.new_lines(added, c.lines).drop("seq")
-    lines = write_version(cleaning.clean_lines(c.lines.unionByName(appended)), "poem_lines")
-
-    kept = lines.join(added.select("poem_id"), "poem_id", "left_semi").groupBy("poem_id").agg(
-        F.count(F.lit(1)).cast("int").alias("lines_kept")
+    added = write_version(merge.new_poems(classified, names, stored.poems), "added_poems", root)
+    merged = merge.merge_poems(stored.poems, added)
+    titles = out.write("title_report", cleaning.clean_titles(merged, title_mode))
+    out.write("poems", cleaning.renamed_poems(merged, titles))
+
+    appended = merge.new_lines(added, stored.lines).drop("seq")
+    out.write("poem_lines", cleaning.clean_lines(stored.lines.unionByName(appended)))
+    out.write("stop_words", batch.stop_words)
+
+    accepted = out.write(
+        "accepted",
+        added.select(
+            "seq",
+            "source_title",
+            F.col("author").alias("author_name"),
+            "line_count",
+            kept_line_count("lines").alias("lines_kept"),
+        ),
     )
-    accepted = added.join(kept, "poem_id", "left").select(
-        "seq",
-        "source_title",
-        F.col("author").alias("author_name"),
-        "line_count",
-        F.coalesce("lines_kept", F.lit(0)).cast("int").alias("lines_kept"),
-    )
-    return IngestResult(authors, poems, lines, rejects, titles, accepted)
+    return IngestResult(out.finish(), rejects, titles, accepted)
 
 
 def ingest_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Load the batch in ``path`` and return one row per accepted seq."""
     return ingest(open_corpus(spark, path)).accepted
+
+
+def load_and_report(spark: SparkSession, path: str) -> DataFrame:
+    """Load the batch in ``path``, then report on the stored result: the
+    sections of ``corpus_report`` and the sizes of the three tables."""
+    loaded = ingest(open_corpus(spark, path)).corpus
+    return report.report(loaded).unionByName(report.table_sizes(loaded))

@@ -46,6 +46,18 @@ def report(c: Corpus) -> DataFrame:
     return out
 
 
+def table_sizes(c: Corpus) -> DataFrame:
+    """Rows of authors, poems and lines as a report section; orphans and
+    repeats count."""
+    sizes = None
+    for position, (label, table) in enumerate([("authors", c.authors), ("poems", c.poems), ("lines", c.lines)], start=1):
+        row = table.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(position).alias("position"), F.lit(label).alias("label"), "n"
+        )
+        sizes = row if sizes is None else sizes.unionByName(row)
+    return _section(sizes, "corpus_summary", "label", "n")
+
+
 def corpus_report(spark: SparkSession, path: str) -> DataFrame:
     return report(open_corpus(spark, path))
 

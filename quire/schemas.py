@@ -56,6 +56,14 @@ POEM_LINES = T.StructType(
     ]
 )
 
+ARCHIVE_POEMS = T.StructType(
+    [
+        T.StructField("poem_id", T.LongType()),
+        T.StructField("author_name", T.StringType()),
+        T.StructField("poem_title", T.StringType()),
+    ]
+)
+
 STOP_WORDS = T.StructType(
     [
         T.StructField("word", T.StringType()),
@@ -88,4 +96,7 @@ TABLES = {
     "poems": POEMS,
     "poem_lines": POEM_LINES,
     "stop_words": STOP_WORDS,
+    "archive_poems": ARCHIVE_POEMS,
+    "archive_lines": POEM_LINES,
+    "recheck_responses": RESPONSES,
 }

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from quire.operators import analytics as an
 from quire.operators import responses as rs
-from quire.plans import load
+from quire.plans import load, report
 from quire.schemas import TABLES
+from quire.sources import versions
 from quire.sources.corpus import open_corpus
 
 CATALOG = ["Ada Vale", "Bo Reed", "Ada Vale", "Cy Moss"]
@@ -84,10 +85,10 @@ def test_outcomes_follow_rule_order(spark, loaded):
 
 def test_stored_tables(loaded):
     _, result = loaded
-    assert sorted(tuple(r) for r in result.authors.collect()) == [(1, "Ada Vale"), (2, "Bo Reed"), (3, "Cy Moss")]
-    poems = sorted((r.poem_id, r.author_id, r.poem_title, r.line_count) for r in result.poems.collect())
+    assert sorted(tuple(r) for r in result.corpus.authors.collect()) == [(1, "Ada Vale"), (2, "Bo Reed"), (3, "Cy Moss")]
+    poems = sorted((r.poem_id, r.author_id, r.poem_title, r.line_count) for r in result.corpus.poems.collect())
     assert poems == [(1, 1, "Night Song", 3), (2, 2, "Dawn (II)", 5), (3, 1, "Ash", 1), (4, 2, "Epic", 5000)]
-    lines = result.lines.collect()
+    lines = result.corpus.lines.collect()
     assert len(lines) == 9
     assert sorted(r.line_number for r in lines if r.poem_id == 1) == [1, 3]
     assert len({r.line_id for r in lines}) == 9 and max(r.line_id for r in lines) == 11
@@ -105,7 +106,7 @@ def test_stored_tables(loaded):
 
 def test_analyses_over_the_load(spark, loaded):
     corpus, result = loaded
-    poems, lines, authors = result.poems, result.lines, result.authors
+    poems, lines, authors = result.corpus.poems, result.corpus.lines, result.corpus.authors
     dist = {r.length_category: r.poem_count for r in an.length_distribution(poems).collect()}
     assert dist == {"Very Short (1-4 lines)": 2, "Short (5-14 lines)": 1, "Very Long (50+ lines)": 1}
     top = [(r.author_name, r.poem_count, r.total_lines) for r in an.top_authors(poems, authors).orderBy("position").collect()]
@@ -123,12 +124,43 @@ def test_analyses_over_the_load(spark, loaded):
     assert tokens == 26
 
 
+def _tables(corpus):
+    return [sorted(map(str, t.collect())) for t in (corpus.authors, corpus.poems, corpus.lines)]
+
+
 def test_reload_adds_nothing(spark, loaded):
-    _, result = loaded
-    again = _write_corpus(
-        spark, tempfile.mkdtemp(prefix="quire-golden-"), result.authors, result.poems, result.lines
-    )
-    second = load.ingest(again)
+    batch, result = loaded
+    second = load.ingest(batch, result.corpus)
+    assert second.accepted.count() == 0
+    assert _tables(second.corpus) == _tables(result.corpus)
+
+
+def test_reload_finds_renamed_poems_of_older_loads(spark):
+    # A poem stored before received titles were kept, under its raw title.
+    older = spark.createDataFrame([(1, 1, "1. Night Song.", 3, None)], TABLES["poems"])
+    authors = spark.createDataFrame([(1, "Ada Vale")], TABLES["authors"])
+    batch = _write_corpus(spark, tempfile.mkdtemp(prefix="quire-golden-"), authors, older)
+    first = load.ingest(batch)
+    assert 1 not in {r.seq for r in first.accepted.collect()}
+    assert "Night Song" in {r.poem_title for r in first.corpus.poems.collect()}
+    second = load.ingest(batch, first.corpus)
     assert second.accepted.count() == 0
-    for before, after in [(result.authors, second.authors), (result.poems, second.poems), (result.lines, second.lines)]:
-        assert sorted(tuple(r) for r in before.collect()) == sorted(tuple(r) for r in after.collect())
+    assert _tables(second.corpus) == _tables(first.corpus)
+
+
+def test_the_stored_load_opens_as_a_corpus(spark, loaded):
+    _, result = loaded
+    rows = report.corpus_report(spark, result.corpus.root).collect()
+    assert ("top_authors", "Ada Vale", 2, 4) in {(r.section, r.label, r.value, r.extra) for r in rows}
+
+
+def test_an_unfinished_load_is_never_opened(spark, loaded):
+    batch, _ = loaded
+    root = tempfile.mkdtemp(prefix="quire-versions-")
+    assert versions.latest_version(spark, root=root) is None
+    done = load.ingest(batch, root=root).corpus
+    stopped = versions.CorpusWriter(spark, root=root)
+    stopped.write("authors", batch.authors)
+    with pytest.raises(FileNotFoundError):
+        versions.open_version(spark, stopped.folder)
+    assert versions.latest_version(spark, root=root).root == done.root
