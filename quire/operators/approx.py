@@ -1,21 +1,18 @@
 """Approximate analyses for corpora too large for exact distinct counts or
 full sorts, and reproducible sampling.
 
-* distinct words: HyperLogLog++ (``approx_count_distinct``), whose partial
-  sketches merge before the shuffle instead of shuffling every distinct pair;
+* distinct words: HyperLogLog sketches, whose partial results merge before the
+  shuffle instead of shuffling every distinct pair; per poem the compact
+  ``hll_sketch_agg``, which is nearly exact for short poems;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters: a Misra-Gries summary of ``k`` counters per partition.  Each
-  summary undercounts a word by at most (partition tokens) / (k + 1), so the
-  summed summaries undercount by at most T / (k + 1) over T tokens;
+* heavy hitters: the frequent-items sketch of ``approx_top_k``, whose error is a
+  small share of all tokens, however many words there are;
 * sampling: a hash of (seed, poem_id) decides each poem, so the sample does
   not depend on partitioning or on the order of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +20,6 @@ from quire.functions.text import length_category
 from quire.functions.wordlists import DIVERSITY_MAX_LINES
 from quire.operators import tokens as tk
 from quire.operators.analytics import poems_with_authors
-from quire.operators.ranking import top_k
 
 
 def approx_distinct_words(lines: DataFrame, poems: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -36,13 +32,13 @@ def approx_distinct_words(lines: DataFrame, poems: DataFrame, rsd: float = 0.005
 
 
 def approx_word_diversity(
-    lines: DataFrame, poems: DataFrame, max_lines: int = DIVERSITY_MAX_LINES, rsd: float = 0.01
+    lines: DataFrame, poems: DataFrame, max_lines: int = DIVERSITY_MAX_LINES, lg_k: int = 13
 ) -> DataFrame:
-    """word_diversity with a HyperLogLog++ estimate per poem: one aggregate
+    """word_diversity with a HyperLogLog estimate per poem: one aggregate
     keyed by poem instead of a shuffle of every (poem, word) pair."""
     eligible = poems.filter(F.col("line_count") < max_lines).select("poem_id", "line_count")
     w = tk.words(lines, eligible, keep=("poem_id",)).filter(F.length("word") > 2)
-    est = w.groupBy("poem_id").agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("unique_words"))
+    est = w.groupBy("poem_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("unique_words"))
     return est.join(eligible, "poem_id", "inner").select("poem_id", "line_count", "unique_words")
 
 
@@ -62,32 +58,17 @@ def line_count_quantiles(poems: DataFrame, authors: DataFrame, accuracy: int = 1
     )
 
 
-def misra_gries(k: int):
-    """A mapInPandas function keeping at most ``k`` counters per partition."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"word": counts.index.astype(str), "frequency": counts.values.astype("int64")})
-
-    return summarize
-
-
-def heavy_theme_words(lines: DataFrame, poems: DataFrame, stop_words: DataFrame, k: int = 50, counters: int = 2000) -> DataFrame:
+def heavy_theme_words(
+    lines: DataFrame, poems: DataFrame, stop_words: DataFrame, k: int = 50, tracked: int = 10_000
+) -> DataFrame:
     """Approximate top ``k`` theme words in one pass.
 
-    Every partition keeps ``counters`` Misra-Gries counters; the summaries
-    (at most ``counters`` rows per partition) are summed per word and the top
-    ``k`` kept.  Frequencies undercount by at most T / (counters + 1).
-    """
+    Each task keeps at most ``tracked`` counters, and only those are merged."""
     w = tk.theme_words(lines, poems, stop_words, keep=())
-    summaries = w.mapInPandas(misra_gries(counters), "word string, frequency long")
-    merged = summaries.groupBy("word").agg(F.sum("frequency").cast("bigint").alias("frequency"))
-    return top_k(merged, [F.desc("frequency"), F.asc("word")], k).select("word", "frequency")
+    top = w.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("frequency")
+    )
 
 
 def sample_poems(poems: DataFrame, seed: int = 42, fraction: float = 0.1) -> DataFrame:

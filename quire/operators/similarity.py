@@ -1,11 +1,12 @@
 """Similarity between poems and between authors.
 
-None of these emits every pair inside a group:
+None of these compares every pair inside a group:
 
 * near-duplicate poems: MinHash signatures (minimums of seeded ``xxhash64``
   over each poem's distinct words, computed in one JVM aggregate) banded
-  into LSH buckets; only poems sharing a bucket become candidates, and every
-  candidate's Jaccard index is then computed exactly with joins;
+  into LSH buckets; only poems sharing a bucket become candidates, poems with
+  the same words count as one, and every candidate's Jaccard index is then
+  computed exactly with joins;
 * shared-line clusters: each substantial line links its poems to the line's
   smallest poem (a star, linear in the poems), and connected components come
   from min-label propagation with pointer jumping, checkpointed each round;
@@ -38,22 +39,39 @@ def poem_word_sets(lines: DataFrame, poems: DataFrame) -> DataFrame:
     return tk.words(lines, poems, keep=("poem_id",)).filter(F.col("word") != "").distinct()
 
 
+def same_sets(sets: DataFrame, item: str) -> DataFrame:
+    """(poem_id, first_id, n): the smallest poem with the same set of ``item``,
+    and the set's size.  Sets compare by size and a 128-bit signature."""
+    signed = sets.groupBy("poem_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64(F.lit(1), item)).alias("_h1"),
+        F.bit_xor(F.xxhash64(F.lit(2), item)).alias("_h2"),
+    )
+    firsts = signed.groupBy("n", "_h1", "_h2").agg(F.min("poem_id").alias("first_id"))
+    return signed.join(firsts, ["n", "_h1", "_h2"]).select("poem_id", "first_id", "n")
+
+
 def near_duplicate_poems(
     lines: DataFrame,
     poems: DataFrame,
     threshold: float = 0.7,
     min_words: int = 10,
-    bands: int = 20,
+    bands: int = 18,
     rows_per_band: int = 5,
 ) -> DataFrame:
     """Pairs of poems whose word sets have Jaccard index >= ``threshold``.
 
-    With 20 bands of 5 rows a pair at Jaccard 0.8 becomes a candidate with
-    probability 1 - (1 - 0.8^5)^20 > 0.999; the reported index is exact.
+    With 18 bands of 5 rows a pair at Jaccard 0.8 becomes a candidate with
+    probability 1 - (1 - 0.8^5)^18 > 0.999; the reported index is exact.
+
+    Poems with the same words are compared once, through the smallest of them,
+    and written out as pairs only at the end.
     """
-    sets = poem_word_sets(lines, poems)
-    sizes = sets.groupBy("poem_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_words)
-    sets = sets.join(sizes.select("poem_id"), "poem_id", "left_semi")
+    storage_root(lines.sparkSession)
+    words = poem_word_sets(lines, poems).checkpoint()
+    members = same_sets(words, "word").filter(F.col("n") >= min_words).checkpoint()
+    sizes = members.filter(F.col("poem_id") == F.col("first_id")).select("poem_id", "n")
+    sets = words.join(sizes.select("poem_id"), "poem_id", "left_semi")
 
     n_hash = bands * rows_per_band
     sig = sets.groupBy("poem_id").agg(
@@ -87,7 +105,15 @@ def near_duplicate_poems(
         sizes.select(F.col("poem_id").alias("poem_b"), F.col("n").alias("_nb")), "poem_b"
     )
     jac = sized.withColumn("jaccard", F.col("_inter") / (F.col("_na") + F.col("_nb") - F.col("_inter")))
-    return jac.filter(F.col("jaccard") >= threshold).select("poem_a", "poem_b", "jaccard")
+    similar = jac.filter(F.col("jaccard") >= threshold).select("poem_a", "poem_b", "jaccard")
+    same = sizes.select(F.col("poem_id").alias("poem_a"), F.col("poem_id").alias("poem_b"), F.lit(1.0).alias("jaccard"))
+    a = members.select(F.col("first_id").alias("poem_a"), F.col("poem_id").alias("_a"))
+    b = members.select(F.col("first_id").alias("poem_b"), F.col("poem_id").alias("_b"))
+    # Within a group of equal sets each pair comes up in both orders.
+    expanded = similar.unionByName(same).join(a, "poem_a").join(b, "poem_b").filter(
+        (F.col("poem_a") != F.col("poem_b")) | (F.col("_a") < F.col("_b"))
+    )
+    return expanded.select(F.least("_a", "_b").alias("poem_a"), F.greatest("_a", "_b").alias("poem_b"), "jaccard")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -243,11 +269,8 @@ def author_similarity(
         .checkpoint()
     )
     norms = counts.groupBy("author_name").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_norm"))
-    # Dense author indices from 0; the order (a hash of the name) only has to
-    # be deterministic, and the offsets avoid a global window.
-    indexed = assign_offsets(
-        norms.select("author_name", F.xxhash64("author_name").alias("_key")), "_key", F.lit(-1).cast("bigint"), "idx"
-    ).select("author_name", "idx").checkpoint()
+    # Dense author indices from 0, without a global window.
+    indexed = assign_offsets(norms.select("author_name"), "author_name", F.lit(-1).cast("bigint"), "idx").checkpoint()
     unit = (
         counts.join(norms, "author_name")
         .join(indexed, "author_name")

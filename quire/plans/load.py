@@ -73,7 +73,8 @@ def merge_authors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _added_poems(c: Corpus) -> DataFrame:
-    classified = rs.classify(c.responses, c.author_catalog, c.authors, c.poems)
+    # Stored first, so that each reply is decoded once.
+    classified = write_version(rs.classify(c.responses, c.author_catalog, c.authors, c.poems), "load_outcomes")
     names = merge.author_ids(c.author_catalog, c.authors)
     return merge.new_poems(classified, names, c.poems)
 

@@ -208,17 +208,17 @@ def test_heavy_hitters_within_bounds(spark, sf001):
     assert all(w in got for w, f in exact.items() if f > c50 + 0.002 * total)
 
 
-def test_misra_gries_summary_bound():
-    import pandas as pd
-
-    rng = random.Random(1)
-    words = [f"w{min(int(rng.expovariate(0.05)), 300)}" for _ in range(20000)]
-    batches = [pd.DataFrame({"word": words[i:i + 1000]}) for i in range(0, len(words), 1000)]
-    summary = next(approx.misra_gries(50)(iter(batches)))
-    exact = Counter(words)
-    assert len(summary) <= 50
-    for w, f in zip(summary["word"], summary["frequency"]):
-        assert 0 <= exact[w] - f <= len(words) / 51
+def test_many_copies_of_a_poem_are_compared_once(spark):
+    rng = random.Random(9)
+    original = _random_poem(rng)
+    variant = [original[0].replace(original[0].split()[0], "changed"), *original[1:]]
+    texts = {pid: original for pid in range(1, 31)} | {pid: variant for pid in range(31, 36)}
+    lines, poems = _corpus(spark, texts)
+    reps = similarity.same_sets(similarity.poem_word_sets(lines, poems), "word")
+    assert sorted({r.first_id for r in reps.collect()}) == [1, 31]
+    pairs = {(r.poem_a, r.poem_b): r.jaccard for r in similarity.near_duplicate_poems(lines, poems).collect()}
+    assert set(pairs) == {(a, b) for a in texts for b in texts if a < b}
+    assert all((j == 1.0) == ((a <= 30) == (b <= 30)) for (a, b), j in pairs.items())
 
 
 def test_attribution_accuracy(spark, sf001):
