@@ -238,6 +238,17 @@ def test_shared_passages(spark, tmp_path):
     assert 0.8 <= found[4].similarity < 1 and found[4].end - found[4].start >= 50
 
 
+def test_passages_after_a_long_gap_are_found(spark, tmp_path):
+    """Made-up texts: two documents share a long passage and, after 90 other words, a shorter one."""
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    long, short = words(600), words(80)
+    rows = [(i, " ".join(long + words(90) + short)) for i in range(2)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted((r.doc_id, r.start, r.end, r.other_id) for r in jobs.shared_passages(spark, str(tmp_path)).collect())
+    assert found == [(1, 0, 600, 0), (1, 690, 770, 0)]
+
+
 def test_shared_passages_of_odd_rows(spark, odd_folder, empty_folder):
     pairs = {(r.doc_id, r.other_id) for r in jobs.shared_passages(spark, odd_folder).collect()}
     assert pairs == {(7, 6)}
