@@ -160,40 +160,51 @@ def reply_checks(replies: DataFrame, author_catalog: DataFrame, authors: DataFra
         )
         .when(F.col("line_count").isNull(), "bad_linecount")
     )
+    return check_authors(base.withColumn("outcome", early), author_catalog, authors).select(
+        "seq", "fetched_at", "request_title", "outcome", "author", "title", "line_count", "lines"
+    )
+
+
+def check_authors(checked: DataFrame, author_catalog: DataFrame, authors: DataFrame) -> DataFrame:
+    """Judge the author of every reply that no earlier check rejects.  Replies
+    once rejected for their author are judged again, by the names known now."""
     known = known_author_names(author_catalog, authors).select(
         F.col("author_name").alias("author"), F.lit(True).alias("_known")
     )
-    staged = base.withColumn("outcome", early).join(known, "author", "left")
-    outcome = F.when(F.col("outcome").isNull() & F.col("_known").isNull(), "unknown_author").otherwise(F.col("outcome"))
-    return staged.select(
-        "seq", "fetched_at", "request_title", outcome.alias("outcome"), "author", "title", "line_count", "lines"
-    )
+    undecided = F.col("outcome").isNull() | (F.col("outcome") == "unknown_author")
+    outcome = F.when(~undecided, F.col("outcome")).when(F.col("_known").isNull(), "unknown_author")
+    return checked.join(known, "author", "left").withColumn("outcome", outcome).drop("_known")
 
 
 def classify(responses: DataFrame, author_catalog: DataFrame, authors: DataFrame, poems: DataFrame) -> DataFrame:
     """Every looked-up seq with its outcome and decoded record.
 
     Columns: seq, request_title, outcome, author, title, line_count, lines.
-    Title precedence: among records that pass every other check and whose
-    title is not stored, the smallest seq of each title is accepted.  That is
-    one aggregate per title (partial aggregation absorbs a very common title)
-    joined back, instead of a window that would put a whole title in one task.
     """
     staged = reply_checks(dedupe_responses(responses), author_catalog, authors)
+    return settle_titles(staged, poems).select("seq", "request_title", "outcome", "author", "title", "line_count", "lines")
 
+
+def settle_titles(staged: DataFrame, poems: DataFrame) -> DataFrame:
+    """Decide the replies that passed every other check, one reply for each seq.
+
+    Among those whose title is not stored, the smallest seq of each title is
+    accepted.  That is one aggregate per title (partial aggregation absorbs a
+    very common title) joined back, instead of a window that would put a whole
+    title in one task.
+    """
     # Titles of candidates and stored titles, one row per title.
     candidates = staged.filter(F.col("outcome").isNull()).select("title", "seq", F.lit(False).alias("_stored"))
     stored = stored_titles(poems).select("title", F.lit(None).cast("bigint").alias("seq"), F.lit(True).alias("_stored"))
     per_title = candidates.unionByName(stored).groupBy("title").agg(
         F.max("_stored").alias("_taken"), F.min("seq").alias("_first_seq")
     )
-    out = staged.join(per_title, "title", "left").withColumn(
+    return staged.join(per_title, "title", "left").withColumn(
         "outcome",
         F.when(F.col("outcome").isNotNull(), F.col("outcome"))
         .when(F.col("_taken") | (F.col("seq") != F.col("_first_seq")), "duplicate_title")
         .otherwise("accepted"),
-    )
-    return out.select("seq", "request_title", "outcome", "author", "title", "line_count", "lines")
+    ).drop("_taken", "_first_seq")
 
 
 def classify_responses(responses: DataFrame, author_catalog: DataFrame, authors: DataFrame, poems: DataFrame) -> DataFrame:
