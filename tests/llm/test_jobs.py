@@ -249,6 +249,25 @@ def test_passages_after_a_long_gap_are_found(spark, tmp_path):
     assert found == [(1, 0, 600, 0), (1, 690, 770, 0)]
 
 
+def shared(spark, folder, texts):
+    """The passages of texts given as lists of words."""
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    return jobs.shared_passages(spark, str(folder)).collect()
+
+
+def test_passages_whose_halves_stand_in_earlier_documents(spark, tmp_path):
+    """Made-up texts: for each passage two documents with one half and two with the whole."""
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for half in [25, 30, 45] * 10:
+        a, b = words(half), words(half)
+        texts += [words(40) + part + words(40) for part in (a, b, a + b, a + b)]
+    found = {(r.doc_id, r.other_id): r.end - r.start for r in shared(spark, tmp_path, texts)}
+    assert found == {(i + 3, i + 2): len(texts[i + 3]) - 80 for i in range(0, len(texts), 4)}
+
+
 def test_shared_passages_of_odd_rows(spark, odd_folder, empty_folder):
     pairs = {(r.doc_id, r.other_id) for r in jobs.shared_passages(spark, odd_folder).collect()}
     assert pairs == {(7, 6)}
