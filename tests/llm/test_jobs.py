@@ -268,6 +268,20 @@ def test_passages_whose_halves_stand_in_earlier_documents(spark, tmp_path):
     assert found == {(i + 3, i + 2): len(texts[i + 3]) - 80 for i in range(0, len(texts), 4)}
 
 
+def test_passages_with_many_changed_words_are_found(spark, tmp_path):
+    """Made-up texts: passages of 60 and 100 words with one word in 15 to 6 changed at random places."""
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for length, every in [(60, 15), (60, 10), (60, 8), (60, 6), (100, 8), (100, 6)] * 25:
+        passage = words(length)
+        # The ends stay, so that the length does.
+        changed = set(rng.sample(range(4, length - 4), length // every))
+        texts += [words(50) + passage + words(50), words(30) + [w if i not in changed else "new" for i, w in enumerate(passage)] + words(60)]
+    found = {(r.doc_id, r.other_id) for r in shared(spark, tmp_path, texts)}
+    assert found == {(i + 1, i) for i in range(0, len(texts), 2)}
+
+
 def test_shared_passages_of_odd_rows(spark, odd_folder, empty_folder):
     pairs = {(r.doc_id, r.other_id) for r in jobs.shared_passages(spark, odd_folder).collect()}
     assert pairs == {(7, 6)}
