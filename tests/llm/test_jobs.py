@@ -282,6 +282,19 @@ def test_passages_with_many_changed_words_are_found(spark, tmp_path):
     assert found == {(i + 1, i) for i in range(0, len(texts), 2)}
 
 
+def test_passages_close_to_other_shared_words_are_kept(spark, tmp_path):
+    """Made-up texts: two documents share two stretches with different words between them."""
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    texts, want = [], set()
+    for first, gap, second in [(55, 20, 24), (50, 25, 30), (52, 30, 52), (52, 35, 52), (24, 20, 55)] * 6:
+        a, b = words(first), words(second)
+        texts += [words(30) + a + words(gap) + b + words(30) for _ in range(2)]
+        spans = [(30, 30 + first), (30 + first + gap, 30 + first + gap + second)]
+        want |= {(len(texts) - 1, start, end) for start, end in spans if end - start >= 50}
+    assert {(r.doc_id, r.start, r.end) for r in shared(spark, tmp_path, texts)} == want
+
+
 def test_shared_passages_of_odd_rows(spark, odd_folder, empty_folder):
     pairs = {(r.doc_id, r.other_id) for r in jobs.shared_passages(spark, odd_folder).collect()}
     assert pairs == {(7, 6)}
