@@ -12,12 +12,16 @@ seeded sample of its documents makes up the remaining 0.4.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.llm.tables import stored, whole_text
 from quire.llm.totals import running_totals
 
+#: Up to this gap, all sums of the rows left are tried.
+SUMS = 1 << 16
+
 
 def water_fill(sources: DataFrame, size: str, weight: str, max_epochs: float) -> DataFrame:
     """Add ``target`` to a table of sources: shares of their total size by
@@ -40,6 +44,35 @@ def water_fill(sources: DataFrame, size: str, weight: str, max_epochs: float) ->
     return leveled.withColumn("target", F.least(cap, F.max("_level").over(every) * F.col(weight))).drop("_level")
 
 
+def closest_rows(sizes: list[int], gap: int) -> list[int]:
+    """Indexes of rows whose sizes add up to about ``gap``: in order while it is
+    large, then those with the sum closest to what is left, which may exceed it."""
+    taken = []
+    for i, size in enumerate(sizes):
+        if gap > SUMS and size <= gap:
+            taken.append(i)
+            gap -= size
+    left = sorted(set(range(len(sizes))) - set(taken))
+    if gap > SUMS:  # every row left is larger
+        left = sorted(left, key=lambda i: sizes[i])[:1]
+    # Bit n of ``sums`` tells whether some rows add up to n; ``last`` has the last of them.
+    sums, last, every = 1, {}, (1 << 2 * gap) - 1
+    for i in left:
+        if sums >> gap & 1:
+            break
+        new = (sums << sizes[i]) & every & ~sums
+        sums |= new
+        while new:
+            bit = new & -new
+            last[bit.bit_length() - 1] = i
+            new ^= bit
+    at = min([0, *last], key=lambda n: (abs(gap - n), n))
+    while at:
+        taken.append(last[at])
+        at -= sizes[last[at]]
+    return taken
+
+
 def mix_sources(
     rows: DataFrame, sources: DataFrame, keys: list[str], source: str, size: str, max_epochs: int, seed: int
 ) -> DataFrame:
@@ -50,16 +83,15 @@ def mix_sources(
     equal in them may get different repeats.  Rows of size zero and rows of
     sources without a weight get 0 repeats.  Of the rest, ``floor(target / size
     of the source)`` whole passes are taken.  The fraction left over is filled
-    in a seeded order up to the row that would exceed it, and one more row, the
-    one closest in size to the remaining gap, closes it.
+    in a seeded order, without the rows larger than it, until about the
+    size of the largest is missing.  Of the other rows, those that together come closest to the
+    remaining gap close it.
     """
     sizes = rows.groupBy(source).agg(F.sum(size).cast("long").alias("source_size"))
     known = sources.select(F.col(source).alias("_source"), F.col("weight").alias("_weight")).filter("_weight > 0")
     filled = water_fill(
         sizes.join(known, F.col(source).eqNullSafe(F.col("_source"))), "source_size", "_weight", max_epochs
     )
-    # The order of the running totals: by source, so each starts where the ones before it end.
-    before = Window.orderBy(F.col("_source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     epochs = F.least(F.col("target") / F.greatest("source_size", F.lit(1)), F.lit(float(max_epochs)))
     plan = stored(
         filled.withColumn("_whole", F.floor(epochs + F.lit(1e-9))).select(
@@ -69,34 +101,44 @@ def mix_sources(
             "target",
             "_whole",
             F.greatest(F.col("target") - F.col("_whole") * F.col("source_size"), F.lit(0.0)).alias("_rest"),
-            F.coalesce(F.sum("source_size").over(before), F.lit(0)).alias("_start"),
         ),
         "mix-plan",
     )
-    planned = rows.join(plan, F.col(source).eqNullSafe(F.col("_source")))
+    planned = rows.join(plan, F.col(source).eqNullSafe(F.col("_source"))).withColumn(
+        "_fits", F.when(F.col(size) <= F.col("_rest"), F.col(size)).otherwise(0)
+    )
     dealt = running_totals(
-        planned.drop("_source"), [F.col("_rank"), F.xxhash64(F.lit(seed), *keys), *map(F.col, keys)], size, "mix-order"
+        planned.drop("_source"), [F.col("_rank"), F.xxhash64(F.lit(seed), *keys), *map(F.col, keys)], "_fits", "mix-order"
     )
-    end = F.col("size_before") - F.col("_start") + F.col(size)
-    dealt = dealt.withColumn("_sampled", (end <= F.col("_rest")) & (F.col(size) > 0))
+    # The running totals go by source, so each starts where the ones before it end.
+    # Room for the largest row stays open, so that there is a choice of rows to close it.
+    dealt = dealt.join(dealt.groupBy("_rank").agg(F.min("size_before").alias("_start"), F.max("_fits").alias("_most")), "_rank")
+    end = F.col("size_before") - F.col("_start") + F.col("_fits")
+    dealt = dealt.withColumn("_sampled", (end <= F.col("_rest") - F.col("_most")) & (F.col("_fits") > 0))
 
-    # One row closes the gap that the sample leaves, if that brings the source nearer to its target.
+    # Other rows close the gap that the sample leaves.  Of equal sizes, no more are needed than fill it twice.
     taken = dealt.groupBy("_rank").agg(F.coalesce(F.sum(F.when(F.col("_sampled"), F.col(size))), F.lit(0)).alias("_got"))
-    gap = F.col("_rest") - F.col("_got")
-    closing = (
-        dealt.filter(~F.col("_sampled") & (F.col(size) > 0) & (F.col("_rest") > 0))
+    alike = Window.partitionBy("_rank", size).orderBy("row_before")
+    others = (
+        dealt.filter(~F.col("_sampled") & (F.col(size) > 0))
         .join(taken, "_rank")
-        .groupBy("_rank")
-        .agg(F.min(F.struct(F.abs(gap - F.col(size)).alias("miss"), F.col("row_before").alias("row"), gap.alias("gap"))).alias("_c"))
-        .filter("_c.miss < _c.gap")
-        .select("_rank", F.col("_c.row").alias("_closing"))
+        .withColumn("gap", F.round(F.col("_rest") - F.col("_got")).cast("long"))
+        .withColumn("_nth", F.row_number().over(alike))
+        .filter(F.col("_nth") * F.col(size) < 2 * F.col("gap"))
+        .select("_rank", "row_before", F.col(size).alias("size"), "gap")
     )
-    extra = F.col("_sampled") | (F.col("row_before") == F.col("_closing"))
-    return dealt.join(closing, "_rank", "left").select(
+
+    def close(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("row_before")
+        return group.iloc[closest_rows(group["size"].tolist(), int(group["gap"].iloc[0]))][["row_before"]]
+
+    closing = others.groupBy("_rank").applyInPandas(close, "row_before long").withColumn("_closing", F.lit(True))
+    extra = F.col("_sampled") | F.coalesce("_closing", F.lit(False))
+    return dealt.join(closing, "row_before", "left").select(
         *rows.columns,
         "source_size",
         "target",
-        F.when(F.col(size) > 0, F.col("_whole") + F.coalesce(extra, F.lit(False)).cast("long"))
+        F.when(F.col(size) > 0, F.col("_whole") + extra.cast("long"))
         .otherwise(0)
         .cast("long")
         .alias("repeats"),

@@ -77,10 +77,27 @@ def test_source_mix_meets_its_targets(spark, folder):
         largest[r.source] = max(largest[r.source], r["size"])
     for s in sizes:
         assert abs(taken[s] - targets[s]) <= largest[s] / 2 + 1
+        if folder.endswith("sf0.001"):
+            assert abs(taken[s] - targets[s]) <= 0.04 * targets[s]
     key = lambda r: (str(r.doc_id), r["size"], r.taken)
     assert sorted(map(key, rows)) == sorted(map(key, jobs.source_mix(spark, folder).collect()))
 
 
+def test_source_mix_goes_on_after_a_long_document(spark, tmp_path):
+    """Made-up texts: small sources, each with one document longer than its share."""
+    rows = []
+    for source in range(12):
+        sizes = [900, *range(20, 60, 2)] if source % 3 == 2 else [300 + source] * 5
+        rows += [(100 * source + i, "word " * n, f"s{source:02}") for i, n in enumerate(sizes)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    taken, targets = defaultdict(int), {}
+    for r in jobs.source_mix(spark, str(tmp_path)).collect():
+        taken[r.source] += r.taken
+        targets[r.source] = r.target
+    for source in (f"s{n:02}" for n in range(2, 12, 3)):
+        assert abs(taken[source] - targets[source]) <= 0.01 * targets[source]
+
+
 def test_exact_duplicates(spark, folder):
     groups = defaultdict(list)
     for doc_id, text, _ in documents(spark, folder):
