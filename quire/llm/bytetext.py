@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -82,6 +83,16 @@ def byte_batches(texts: Iterable[str | None], lower: bool = False) -> Iterator[t
         yield first, ByteTexts(held)
 
 
+def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of an Arrow batch in parts of about ``BATCH_BYTES`` bytes of text; a
+    longer text makes its part longer."""
+    sizes = batch.column(column).cast(pa.binary()).fill_null(b"")
+    part = np.cumsum([len(text) for text in sizes.to_pylist()]) // BATCH_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
+
+
 #: Words are what stands between ASCII white space.
 WORDS = np.ones(256, dtype=np.uint8)
 WORDS[[9, 10, 11, 12, 13, 32]] = 0

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm import bpe, exact, mixing, passages, repeats, resampling, sharding, simhash, toxicity
+from quire.llm import bpe, exact, mixing, passages, repeats, resampling, sharding, simhash, toxicity, word_bpe
 from quire.llm import order_minhash as omh
 from quire.llm.tables import read_documents, read_labels, whole_text
 
@@ -75,6 +75,23 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, rank_file: str | None
     )
 
 
+def default_word_tokenizer() -> str:
+    """The file of the tokenizer with word ends in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def word_pair_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of each document's token ids, with word ends, and of what they decode to."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    encoded = word_bpe.encode_words(docs, tokenizer_file or default_word_tokenizer())
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of each document, in shards of near equal bytes."""
     rows = read_documents(spark, folder).select(
