@@ -2,10 +2,10 @@
 
 ``ingest_corpus`` runs the whole load in order: classify every looked-up seq,
 add new catalog authors, add accepted poems and their lines, clean titles and
-lines, and write authors, poems, poem_lines and a rejects table as one new
-corpus version.  It never writes over the version it reads, so a failed run
-leaves that intact, and loading the same batch into the new version adds
-nothing.
+lines, and store the result and a rejects table as one new corpus version.  The
+version holds the new and changed rows and shares all others with the one it was
+loaded into.  It never writes over that version, so a failed run leaves it intact,
+and loading the same batch into the new version adds nothing.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import kept_line_count
+from quire.functions.text import clean_line, kept_line_count
 from quire.operators import cleaning, merge
 from quire.operators import responses as rs
 from quire.plans import report
 from quire.sources import catalogs, fetch
 from quire.sources.corpus import Corpus, open_corpus
 from quire.sources.storage import write_version
-from quire.sources.versions import CorpusWriter
+from quire.sources.versions import CorpusWriter, unclean_lines
 
 
 def read_author_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +64,13 @@ def unknown_authors(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_authors(spark: SparkSession, path: str) -> DataFrame:
-    """Write stored plus new authors as a new version; return the new rows."""
+    """Store the new catalog authors as a new version of the table; return them."""
     c = open_corpus(spark, path)
-    new = merge.merge_authors(c.author_catalog, c.authors)
-    stored_max = c.authors.agg(F.coalesce(F.max("author_id"), F.lit(0))).scalar()
-    written = write_version(c.authors.unionByName(new), "authors")
-    return written.filter(F.col("author_id") > stored_max)
+    out = CorpusWriter(spark, "authors")
+    new = write_version(merge.merge_authors(c.author_catalog, c.authors), "new_authors")
+    out.change("authors", c, new)
+    out.finish()
+    return new
 
 
 def _added_poems(c: Corpus) -> DataFrame:
@@ -80,18 +81,22 @@ def _added_poems(c: Corpus) -> DataFrame:
 
 
 def merge_poems(spark: SparkSession, path: str) -> DataFrame:
-    """Write the poems table after the merge as a new version and return it."""
+    """Store the accepted poems as a new version of the table; return the whole table."""
     c = open_corpus(spark, path)
-    return write_version(merge.merge_poems(c.poems, _added_poems(c)), "poems")
+    out = CorpusWriter(spark, "poems")
+    out.change("poems", c, _added_poems(c).select(*c.poems.columns))
+    return out.finish().poems
 
 
 def append_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Write stored plus new lines as a new version of poem_lines; return the
-    lines of the accepted poems as received, numbered by position."""
+    """Store the lines of the accepted poems as a new version of poem_lines, next to
+    the files of the stored lines; return them as received, numbered by position."""
     c = open_corpus(spark, path)
     staged = write_version(_added_poems(c), "added_poems")
     lines = write_version(merge.new_lines(staged, c.lines), "added_lines")
-    write_version(c.lines.unionByName(lines.drop("seq")), "poem_lines")
+    out = CorpusWriter(spark, "poem_lines")
+    out.change("poem_lines", c, lines.drop("seq"))
+    out.finish()
     return lines.select("seq", "line_number", "line_content")
 
 
@@ -105,14 +110,18 @@ class IngestResult:
     accepted: DataFrame
 
 
-def ingest(batch: Corpus, stored: Corpus | None = None, title_mode: str = "abort", root: str | None = None) -> IngestResult:
+def ingest(
+    batch: Corpus, stored: Corpus | None = None, title_mode: str = "abort", root: str | None = None, kind: str = "corpus"
+) -> IngestResult:
     """Load the lookups of ``batch`` into the corpus ``stored`` (by default the
     tables beside the lookups) and store the result as one new version.
 
     The version holds authors, poems, poem_lines and the stop words, so every
-    analysis runs on its folder, and the rejects with their reasons."""
+    analysis runs on its folder, and the rejects with their reasons.  ``title_mode`` is
+    that of ``clean_titles``, or ``keep`` to leave all titles as they are.  Stored lines
+    are cleaned once; later loads neither read nor write them for it."""
     stored = stored or batch
-    out = CorpusWriter(batch.spark, root=root)
+    out = CorpusWriter(batch.spark, kind, root=root)
     classified = write_version(
         rs.classify(batch.responses, batch.author_catalog, stored.authors, stored.poems), "load_outcomes", root
     )
@@ -120,18 +129,20 @@ def ingest(batch: Corpus, stored: Corpus | None = None, title_mode: str = "abort
         "rejects", classified.filter(F.col("outcome") != "accepted").select("seq", "request_title", "outcome")
     )
 
-    new_authors = merge.merge_authors(batch.author_catalog, stored.authors)
-    authors = out.write("authors", stored.authors.unionByName(new_authors))
+    authors = out.change("authors", stored, merge.merge_authors(batch.author_catalog, stored.authors))
     names = authors.groupBy("author_name").agg(F.min("author_id").alias("author_id"))
 
     added = write_version(merge.new_poems(classified, names, stored.poems), "added_poems", root)
-    merged = merge.merge_poems(stored.poems, added)
-    titles = out.write("title_report", cleaning.clean_titles(merged, title_mode))
-    out.write("poems", cleaning.renamed_poems(merged, titles))
+    titles = _load_poems(out, stored, added.select(*stored.poems.columns), title_mode)
 
-    appended = merge.new_lines(added, stored.lines).drop("seq")
-    out.write("poem_lines", cleaning.clean_lines(stored.lines.unionByName(appended)))
-    out.write("stop_words", batch.stop_words)
+    lines, unclean = cleaning.clean_lines(merge.new_lines(added, stored.lines).drop("seq")), unclean_lines(stored)
+    if unclean is None:
+        out.change("poem_lines", stored, lines, cleaned=True)
+    else:
+        content = F.col("line_content")
+        dirty = unclean.filter(content.isNull() | (content == "") | (clean_line(content) != content))
+        out.change("poem_lines", stored, lines.unionByName(cleaning.clean_lines(dirty)), dirty, cleaned=True)
+    out.keep(batch, "stop_words")
 
     accepted = out.write(
         "accepted",
@@ -146,6 +157,20 @@ def ingest(batch: Corpus, stored: Corpus | None = None, title_mode: str = "abort
     return IngestResult(out.finish(), rejects, titles, accepted)
 
 
+def _load_poems(out: CorpusWriter, stored: Corpus, added: DataFrame, title_mode: str) -> DataFrame:
+    """Store the added poems and the renamed ones; return what became of the titles
+    that the cleaner would change."""
+    if title_mode == "keep":
+        out.change("poems", stored, added)
+        return added.sparkSession.createDataFrame([], "poem_id long, old_title string, new_title string, status string")
+    merged = merge.merge_poems(stored.poems, added)
+    titles = out.write("title_report", cleaning.clean_titles(merged, title_mode).filter("status <> 'unchanged'"))
+    renamed = titles.filter("status = 'renamed'")
+    rows = cleaning.renamed_poems(merged, renamed).unionByName(added.join(renamed, "poem_id", "left_anti"))
+    out.change("poems", stored, rows, renamed.join(added, "poem_id", "left_anti"))
+    return titles
+
+
 def ingest_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Load the batch in ``path`` and return one row per accepted seq."""
     return ingest(open_corpus(spark, path)).accepted

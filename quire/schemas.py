@@ -1,7 +1,7 @@
 """Declared schemas of every table the engine reads or writes.
 
-Nothing is inferred: sources are read with these schemas, and JSON bodies are
-decoded with ``POEM_RECORD``.
+Nothing is inferred: sources are read with these schemas.  JSON bodies are parsed
+as VARIANT, because their fields may have any type.
 """
 
 from pyspark.sql import types as T
@@ -71,19 +71,6 @@ STOP_WORDS = T.StructType(
     ]
 )
 
-# One element of a lookup body.  linecount is read as text so that both the
-# JSON number 12 and the string "12" arrive as "12" and are validated later.
-POEM_RECORD = T.StructType(
-    [
-        T.StructField("author", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("linecount", T.StringType()),
-        T.StructField("lines", T.ArrayType(T.StringType())),
-    ]
-)
-
-POEM_BODY = T.ArrayType(POEM_RECORD)
-
 # The author and title catalogs as the poem service serves them.
 AUTHOR_LISTING = T.StructType([T.StructField("authors", T.ArrayType(T.StringType()))])
 TITLE_LISTING = T.StructType([T.StructField("titles", T.ArrayType(T.StringType()))])
@@ -100,3 +87,6 @@ TABLES = {
     "archive_lines": POEM_LINES,
     "recheck_responses": RESPONSES,
 }
+
+#: The column that tells the rows of a stored table apart.
+ROW_IDS = {"authors": "author_id", "poems": "poem_id", "poem_lines": "line_id"}

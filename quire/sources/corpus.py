@@ -1,7 +1,8 @@
 """Read the corpus tables with declared schemas.
 
 A corpus folder holds one Parquet dataset per table, named ``<table>.parquet``
-(a file or a folder of part files).  Reads are lazy: Catalyst prunes columns
+(a file or a folder of part files), or is a version that lists the layers of its
+tables (``quire.sources.layers``).  Reads are lazy: Catalyst prunes columns
 and pushes filters into each scan, so a query touching two columns of
 ``poem_lines`` reads only those two.
 """
@@ -9,19 +10,11 @@ and pushes filters into each scan, so a query touching two columns of
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire import schemas
-
-
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one corpus table with its declared schema (no inference)."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+from quire.sources.layers import Layer, read_layers, read_manifest, table_path
 
 
 @dataclass
@@ -31,8 +24,16 @@ class Corpus:
     spark: SparkSession
     root: str
 
+    @cached_property
+    def _manifest(self) -> dict[str, list[Layer]]:
+        return read_manifest(self.spark, self.root)
+
+    def layers(self, name: str) -> list[Layer]:
+        return self._manifest.get(name) or [Layer(table_path(self.root, name))]
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """One table with its declared schema (no inference)."""
+        return read_layers(self.spark, name, self.layers(name))
 
     @property
     def authors(self) -> DataFrame:
@@ -63,6 +64,11 @@ class Corpus:
         return self.table("responses")
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one corpus table of a folder."""
+    return Corpus(spark, root).table(name)
+
+
 def open_corpus(spark: SparkSession, root: str) -> Corpus:
     # A reply may name a field twice; it is valid JSON all the same.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
