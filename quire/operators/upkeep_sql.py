@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the load report and the upkeep jobs."""
 
+from quire.operators.analytics_sql import THEME_WORD_FREQUENCY
 from quire.operators.charts_sql import CORPUS_REPORT
 from quire.operators.responses_sql import DECODED, MERGE_AUTHORS, NEW_POEMS
 
@@ -108,3 +109,66 @@ SELECT poem_id, line_number,
        old.c AS old_content, new.c AS new_content
 FROM old FULL JOIN new USING (poem_id, line_number) WHERE old.c IS DISTINCT FROM new.c
 """
+
+
+def over(prefix: str, query: str) -> str:
+    """A query with the stored tables replaced by those of a later step."""
+    shown = ", ".join(f"{t} AS (SELECT * FROM {prefix}_{t})" for t in ("authors", "poems", "poem_lines"))
+    query = query.strip()
+    return f"SELECT * FROM (WITH {shown}{query.replace('WITH ', ', ', 1) if query.startswith('WITH ') else query})"
+
+
+# Titles stay as they are, and the lines are cleaned when the lookups are loaded.
+UPDATED = f"""
+removed AS MATERIALIZED ({REPAIR_CORPUS}),
+repaired_authors AS MATERIALIZED (
+  SELECT * FROM authors WHERE author_id NOT IN (SELECT row_id FROM removed WHERE table_name = 'authors')
+),
+repaired_poems AS MATERIALIZED (
+  SELECT poem_id, coalesce(r.kept_id, author_id) AS author_id, poem_title, line_count, source_title
+  FROM poems LEFT JOIN removed r ON r.table_name = 'authors' AND r.row_id = author_id
+  WHERE poem_id NOT IN (SELECT row_id FROM removed WHERE table_name = 'poems')
+),
+repaired_poem_lines AS MATERIALIZED (
+  SELECT * FROM poem_lines WHERE line_id NOT IN (SELECT row_id FROM removed WHERE table_name = 'poem_lines')
+),
+loaded AS MATERIALIZED ({over('repaired', f"WITH {NEW_POEMS} SELECT * FROM added")}),
+loaded_authors AS MATERIALIZED (SELECT * FROM repaired_authors UNION ALL {over('repaired', MERGE_AUTHORS)}),
+loaded_poems AS MATERIALIZED (
+  SELECT * FROM repaired_poems UNION ALL SELECT poem_id, author_id, poem_title, line_count, source_title FROM loaded
+),
+loaded_poem_lines AS MATERIALIZED (
+  SELECT line_id, poem_id, line_number, {cleaned('line_content')} AS line_content FROM repaired_poem_lines
+  WHERE {cleaned('line_content')} <> ''
+  UNION ALL
+  SELECT -1, poem_id, i, {cleaned('lines[i]')} FROM loaded, range(1, len(lines) + 1) r(i) WHERE {cleaned('lines[i]')} <> ''
+),
+changes AS MATERIALIZED ({over('loaded', REFRESH_POEMS)}),
+updated_authors AS (SELECT * FROM loaded_authors),
+updated_poems AS (SELECT * FROM loaded_poems),
+updated_poem_lines AS MATERIALIZED (
+  SELECT line_id, poem_id, line_number, line_content FROM loaded_poem_lines ANTI JOIN changes USING (poem_id, line_number)
+  UNION ALL SELECT -2, poem_id, line_number, new_content FROM changes WHERE new_content IS NOT NULL
+)"""
+
+UPDATE_CORPUS = f"""
+WITH {UPDATED},
+texts AS (
+  SELECT poem_id, count(*) AS kept_lines, sum(len(list_filter(string_split(line_content, ' '), lambda x: x <> ''))) AS tokens
+  FROM updated_poem_lines GROUP BY poem_id
+),
+refreshed AS (SELECT poem_id, count(*) AS changed_lines FROM changes GROUP BY poem_id)
+SELECT poem_title, author_name,
+       CASE WHEN poem_id IN (SELECT poem_id FROM loaded) THEN 'loaded' ELSE 'stored' END AS origin,
+       coalesce(changed_lines, 0) AS changed_lines, coalesce(kept_lines, 0) AS kept_lines,
+       CAST(coalesce(tokens, 0) AS BIGINT) AS tokens
+FROM updated_poems JOIN updated_authors USING (author_id) LEFT JOIN texts USING (poem_id) LEFT JOIN refreshed USING (poem_id)
+"""
+
+UPDATE_WORD_COUNTS = f"""
+WITH {UPDATED},
+old AS ({THEME_WORD_FREQUENCY}),
+new AS ({over('updated', THEME_WORD_FREQUENCY)})
+SELECT word, coalesce(old.frequency, 0) AS old_frequency, coalesce(new.frequency, 0) AS new_frequency
+FROM old FULL JOIN new USING (word) WHERE old.frequency IS DISTINCT FROM new.frequency
+"""

@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.sources.layers import Layer, read_layers, read_manifest, table_path
+from quire.sources.layers import Layer, read_dataset, read_layers, read_manifest, table_path
 
 
 @dataclass
@@ -35,6 +35,11 @@ class Corpus:
         """One table with its declared schema (no inference)."""
         return read_layers(self.spark, name, self.layers(name))
 
+    def report(self, name: str) -> DataFrame | None:
+        """What a job stored beside the tables of a version, with the schema it was
+        written with; None where the version has no such dataset."""
+        return read_dataset(self.spark, self.layers(name)[0].rows)
+
     @property
     def authors(self) -> DataFrame:
         return self.table("authors")

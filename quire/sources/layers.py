@@ -39,16 +39,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_manifest(spark: SparkSession, root: str) -> dict[str, list[Layer]]:
-    """The layers of each table that the folder lists; none where it has no list."""
+def read_dataset(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A dataset that need not be there: None where the path does not exist."""
     try:
-        entries = spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(root, MANIFEST)).collect()  # a few for each table
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return {}
+        return None
+
+
+def read_manifest(spark: SparkSession, root: str) -> dict[str, list[Layer]]:
+    """The layers of each table that the folder lists; none where it has no list."""
+    entries = read_dataset(spark, table_path(root, MANIFEST), MANIFEST_SCHEMA)
     tables: dict[str, list[Layer]] = {}
-    for e in sorted(entries, key=lambda e: e.place):
+    for e in entries.orderBy("place").collect() if entries is not None else []:  # a few for each table
         tables.setdefault(e.table_name, []).append(Layer(e.rows, e.removed, e.cleaned))
     return tables
 
