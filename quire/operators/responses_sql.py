@@ -203,3 +203,16 @@ WHERE length(word) > 2 AND word NOT LIKE '%''%' AND word NOT LIKE '%,'
   AND word NOT IN (SELECT lower(word) FROM stop_words)
 GROUP BY word
 """
+
+OVERDUE_LOOKUPS = """
+WITH attempts AS (SELECT DISTINCT ON (seq, fetched_at) seq, fetched_at, request_title, status FROM responses),
+judged AS (
+  SELECT f.seq, f.fetched_at, any_value(f.request_title) AS request_title, any_value(f.status) AS status,
+         min(s.fetched_at) AS recovered_at
+  FROM attempts f LEFT JOIN attempts s ON s.seq = f.seq AND s.status = 200 AND s.fetched_at > f.fetched_at
+  WHERE f.status <> 200 GROUP BY f.seq, f.fetched_at
+)
+SELECT seq, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS failed_at, request_title, status,
+       CAST(recovered_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS recovered_at
+FROM judged WHERE recovered_at IS NULL OR recovered_at > fetched_at + INTERVAL 1 HOUR
+"""
