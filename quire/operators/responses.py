@@ -9,7 +9,9 @@ is tested on the typed columns; no Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold_name
@@ -46,61 +48,75 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _digits(c) -> F.Column:
+def _digits(c: Column) -> Column:
     return F.regexp_like(c, F.lit(r"^[0-9]+\z"))
 
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+#: The largest JSON value that Spark holds as one VARIANT.
+VARIANT_BYTES = 128 << 20
+#: A record whose fields are values of their own, for one that is larger.
+WHOLE_RECORDS = "array<struct<author variant, title variant, linecount variant, lines array<variant>>>"
 
 
-def _field(e: F.Column, name: str) -> F.Column:
-    return F.variant_get(e, f"$.{name}", "variant")
-
+def _text(value: Column) -> Column:
+    """The value of a JSON string, null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-def _json_type(e: F.Column, name: str) -> F.Column:
-    return F.schema_of_variant(_field(e, name))
 
+def typed_fields(author: Column, title: Column, linecount: Column, lines: Column) -> Column:
+    """One record with typed fields, from its JSON values.
 
-def record_fields(e: F.Column) -> F.Column:
-    """Typed fields of one record (a VARIANT element of the body array).
-
-    author and title are strings and lines an array only when the JSON value
-    has that type; otherwise they are null.  line_count is a JSON integer, or
-    a string of ASCII digits, that fits an INT; linecount_present tells an
-    absent or null linecount from one of another kind.
+    author and title are strings only when the JSON value has that type; otherwise they
+    are null.  line_count is a JSON integer, or a string of ASCII digits, that fits an
+    INT; linecount_present tells an absent or null linecount from one of another kind.
     """
-    lc_type = _json_type(e, "linecount")
-    lc_text = F.try_variant_get(e, "$.linecount", "string")
-    line_count = F.when(lc_type.isin(INTEGER_TYPES), F.try_variant_get(e, "$.linecount", "int")).when(
-        (lc_type == "STRING") & _digits(lc_text), lc_text.try_cast("int")
-    )
-    lc = _field(e, "linecount")
+    line_count = F.when(
+        F.schema_of_variant(linecount).isin(INTEGER_TYPES), F.try_variant_get(linecount, "$", "int")
+    ).when(_digits(_text(linecount)), _text(linecount).try_cast("int"))
     return F.struct(
-        F.when(_json_type(e, "author") == "STRING", F.try_variant_get(e, "$.author", "string")).alias("author"),
-        F.when(_json_type(e, "title") == "STRING", F.try_variant_get(e, "$.title", "string")).alias("title"),
+        _text(author).alias("author"),
+        _text(title).alias("title"),
         line_count.alias("line_count"),
-        (lc.isNotNull() & ~F.is_variant_null(lc)).alias("linecount_present"),
-        F.when(_json_type(e, "lines").startswith("ARRAY"), F.try_variant_get(e, "$.lines", "array<string>")).alias(
-            "lines"
-        ),
+        (linecount.isNotNull() & ~F.is_variant_null(linecount)).alias("linecount_present"),
+        lines.alias("lines"),
     )
 
 
-def decoded(latest: DataFrame) -> DataFrame:
-    """Latest rows with the body's records, decoded once.
+def record_fields(record: Column) -> Column:
+    """Typed fields of a record given as one VARIANT; lines are null unless an array."""
+    author, title, linecount, lines = (
+        F.variant_get(record, f"$.{name}", "variant") for name in ("author", "title", "linecount", "lines")
+    )
+    texts = F.when(F.schema_of_variant(lines).startswith("ARRAY"), F.try_variant_get(lines, "$", "array<string>"))
+    return typed_fields(author, title, linecount, texts)
 
-    The body is parsed as VARIANT, so JSON types are known: ``records`` is
-    null unless the body is valid JSON holding an array (a bare object or
-    broken text gives null), and ``n_records`` is the array length.
-    """
-    arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    return latest.select(
-        "*",
-        F.when(arr.isNotNull(), F.size(arr)).alias("n_records"),
-        F.transform(arr, record_fields).alias("records"),
+
+def large_record_fields(record: Column) -> Column:
+    """The same fields of a record of ``WHOLE_RECORDS``."""
+    texts = F.transform(record["lines"], lambda line: F.try_variant_get(line, "$", "string"))
+    return typed_fields(record["author"], record["title"], record["linecount"], texts)
+
+
+def body_records(fields: Callable[[Column], Column], large_fields: Callable[[Column], Column]) -> Column:
+    """The records of a body, or null unless it is a JSON array.
+
+    Each record is parsed as a VARIANT.  One that is too large for that is parsed field by
+    field, so that its size is bounded by what a string can hold."""
+    records = F.from_json("body", "array<variant>")
+    large = F.transform(F.from_json("body", WHOLE_RECORDS), large_fields)
+    return F.when(records.isNotNull(), F.transform(records, fields)).when(
+        (F.octet_length("body") > VARIANT_BYTES) & F.ltrim("body").startswith("["), large
     )
 
 
+def decoded(latest: DataFrame) -> DataFrame:
+    """Latest rows with ``records``, the decoded records of the body (null unless it is
+    valid JSON holding an array), and ``n_records``, how many there are."""
+    with_records = latest.select("*", body_records(record_fields, large_record_fields).alias("records"))
+    return with_records.withColumn("n_records", F.when(F.col("records").isNotNull(), F.size("records")))
+
+
 def parse_poem_responses(responses: DataFrame) -> DataFrame:
     """One row per element of each latest status-200 JSON-array body."""
     d = decoded(dedupe_responses(responses)).filter((F.col("status") == 200) & F.col("n_records").isNotNull())

@@ -44,6 +44,8 @@ def http_transport(base_url: str, timeout: float = 10.0, retries: int = 3, backo
         url = f"{base_url.rstrip('/')}/title/{urllib.parse.quote(title, safe='')}"
         status, body = 0, None
         for attempt in range(retries + 1):
+            if attempt:
+                time.sleep(backoff * 2 ** (attempt - 1))
             try:
                 with urllib.request.urlopen(url, timeout=timeout) as reply:
                     return reply.status, reply.read().decode("utf-8", errors="replace")
@@ -53,7 +55,6 @@ def http_transport(base_url: str, timeout: float = 10.0, retries: int = 3, backo
                     return status, body
             except (OSError, http.client.HTTPException) as err:
                 status, body = 0, str(err)
-            time.sleep(backoff * (2**attempt))
         return status, body
 
     return get
