@@ -28,6 +28,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_version(df, f"llm-{name}")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """From now on rows go to Python in batches of a few MB, so that long texts take no
+    more of an executor's memory than short ones."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def whole_text(column: str = "text") -> Column:
     """The text with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
