@@ -11,16 +11,15 @@ V the training vocabulary.  Scoring joins each held-out poem's word counts
 with the sparse (word, author) counts on word; authors a poem shares no word
 with score through the second term alone.
 
-Themes are Spark ML's LDA over word-count vectors of a bounded vocabulary
-(the most frequent theme words), so a poem's vector has at most that many
-entries whatever its length.
+Themes are Spark ML's LDA over counts of hashed theme words, so a poem's vector has
+the same length however many words the corpus has.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators import analytics as an
@@ -122,28 +121,34 @@ def theme_topics(
     """Fit LDA on theme-word counts and return each poem's topic mix with the
     topic's top words: (poem_id, topic, weight, topic_words).
 
-    Every theme word counts: words are hashed to ``slots``, and a slot is named
-    after its most frequent word."""
-    theme = tk.theme_words(lines, poems, stop_words, keep=("poem_id",))
-    tf = tk.count_words(theme, by=("poem_id", "word"))
-    slot = F.pmod(F.xxhash64("word"), F.lit(slots)).cast("int")
-    vocab = tk.count_words(theme).groupBy(slot.alias("term")).agg(F.max_by("word", F.struct("frequency", "word")).alias("word"))
-    entries = tf.groupBy("poem_id", slot.alias("term")).agg(F.sum("frequency").alias("frequency"))
-    per_poem = entries.groupBy("poem_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", F.col("frequency").cast("double")))).alias("_m")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(slots - 1)), lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(0.0))
-    )
-    # LDA makes one pass per iteration; start it from checkpointed vectors.
+    Every theme word counts: for the fit, words are hashed to ``slots``.  A topic's top
+    words are those that occur most in it, each word's occurrences in a poem shared out
+    by the poem's mix."""
+    # LDA makes one pass per iteration; start it from checkpointed counts and vectors.
     storage_root(lines.sparkSession)
-    docs = per_poem.select("poem_id", array_to_vector(dense).alias("features")).checkpoint()
+    tf = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word")).checkpoint()
+    slot = F.pmod(F.xxhash64("word"), F.lit(slots)).cast("int")
+    entries = tf.groupBy("poem_id", slot.alias("term")).agg(F.sum("frequency").cast("double").alias("frequency"))
+    per_poem = entries.groupBy("poem_id").agg(F.array_sort(F.collect_list(F.struct("term", "frequency"))).alias("_entries"))
+    docs = per_poem.select("poem_id", array_to_vector(_spread("_entries", slots)).alias("features")).checkpoint()
     model = LDA(k=topics, maxIter=max_iter, seed=seed, optimizer="online").fit(docs)
-    mix = model.transform(docs).select("poem_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
-    described = model.describeTopics(top_words).select("topic", F.posexplode("termIndices").alias("rank", "term"))
-    words = described.join(F.broadcast(vocab), "term", "inner").groupBy("topic").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda s: s["word"]).alias("topic_words")
-    )
-    return mix.join(F.broadcast(words), "topic", "inner").select(
-        "poem_id", F.col("topic").cast("int").alias("topic"), "weight", "topic_words"
+    mix = model.transform(docs).select("poem_id", vector_to_array("topicDistribution").alias("mix")).checkpoint()
+
+    shares = [F.sum(F.col("frequency") * F.get("mix", F.lit(t))).alias(str(t)) for t in range(topics)]
+    per_word = tf.join(mix, "poem_id").groupBy("word").agg(*shares)
+    shared = per_word.select("word", F.posexplode(F.array(*map(str, range(topics)))).alias("topic", "share"))
+    best = top_k_per_group(shared, ["topic"], [F.desc("share"), F.asc("word")], top_words)
+    words = best.groupBy("topic").agg(
+        F.array_sort(F.collect_list(F.struct("position", "word"))).getField("word").alias("topic_words")
     )
+    each = mix.select("poem_id", F.posexplode("mix").alias("topic", "weight"))
+    return each.join(F.broadcast(words), "topic").select("poem_id", F.col("topic").cast("int").alias("topic"), "weight", "topic_words")
+
+
+def _spread(entries: str, slots: int) -> Column:
+    """An array of ``slots`` numbers from sorted (term, frequency) entries, 0 between them."""
+    terms = F.col(entries)["term"]
+    ends = F.concat(F.array(F.lit(-1)), terms)  # the term before each
+    zeros = F.zip_with(F.concat(terms, F.array(F.lit(slots))), ends, lambda term, last: F.array_repeat(F.lit(0.0), term - last - 1))
+    values = F.concat(F.transform(F.col(entries)["frequency"], lambda f: F.array(f)), F.array(F.array().cast("array<double>")))
+    return F.flatten(F.zip_with(zeros, values, lambda gap, value: F.concat(gap, value)))

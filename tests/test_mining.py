@@ -245,6 +245,19 @@ def test_theme_topics_shape(spark):
     assert all(math.isclose(v, 1.0, abs_tol=1e-6) for v in by_poem.values())
 
 
+def test_planted_topics_are_named_by_their_own_words(spark):
+    # Made up for the test: half of the poems are about the sea, half about a garden.
+    rng = random.Random(12)
+    themes = [[f"{kind}{i}" for i in range(12)] for kind in ("wave", "rose")]
+    texts = {pid: [" ".join(rng.choices(themes[pid % 2], k=8)) for _ in range(6)] for pid in range(60)}
+    lines, poems = _corpus(spark, texts)
+    stops = spark.createDataFrame([("the", "standard")], "word string, list_name string")
+    out = learning.theme_topics(lines, poems, stops, topics=2, top_words=6, max_iter=50).collect()
+    for pid in texts:
+        best = max((r for r in out if r.poem_id == pid), key=lambda r: r.weight)
+        assert set(best.topic_words) <= set(themes[pid % 2])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["author_similarity", "duplicate_poem_texts"])
 def test_similarity_matches_reference_sql(spark, name, scale):
