@@ -139,9 +139,11 @@ def ingest(
     if unclean is None:
         out.change("poem_lines", stored, lines, cleaned=True)
     else:
-        content = F.col("line_content")
-        dirty = unclean.filter(content.isNull() | (content == "") | (clean_line(content) != content))
-        out.change("poem_lines", stored, lines.unionByName(cleaning.clean_lines(dirty)), dirty, cleaned=True)
+        # Cleaned once; both the rows to write and the ids that they replace come from here.
+        cleaned = unclean.withColumns({"_old": F.col("line_content"), "line_content": clean_line("line_content")})
+        changed = cleaned.filter("_old IS NULL OR line_content = '' OR line_content <> _old").drop("_old")
+        changed = write_version(changed, "cleaned_lines", root)
+        out.change("poem_lines", stored, lines.unionByName(changed.filter("line_content <> ''")), changed, cleaned=True)
     out.keep(batch, "stop_words")
 
     accepted = out.write(
