@@ -15,7 +15,7 @@ None of these compares every pair inside a group:
   spread over many tasks;
 * author similarity: cosine of word-count vectors as a sparse matrix product
   done in author blocks: the shuffle carries one row per (word, block pair),
-  not one per author pair.
+  and each author keeps only its nearest ones of every block.
 """
 
 from __future__ import annotations
@@ -200,13 +200,12 @@ def duplicate_poem_texts(lines: DataFrame, poems: DataFrame) -> DataFrame:
     return sig.join(groups, ["_n", "_h1", "_h2"], "inner").select("poem_id", "group_id")
 
 
-def _block_products(block_size: int, max_blocks: int = 64):
-    """mapInPandas function: rows (block_a, block_b, ia, wa, ib, wb) each hold
-    one word's weights in two author blocks.  Per Arrow batch and block pair
-    the rows become two dense (words x block_size) matrices whose product
-    (BLAS) is added to that pair's accumulator.  At most ``max_blocks``
-    accumulators are kept; beyond that, and at the end, their nonzero entries
-    are emitted as partial dot products, which the caller sums."""
+def _nearest_in_blocks(block_size: int, k: int):
+    """mapInPandas function: rows (block_a, block_b, ia, wa, ib, wb), sorted by
+    block pair, each hold one word's weights in two author blocks.  Per Arrow
+    batch the rows of a pair become two dense (words x block_size) matrices whose
+    product (BLAS) is added to the pair's sums.  When the pair ends, each author
+    keeps the ``k`` most similar of the other block, ties by index."""
 
     # Everything the tasks run is defined in here, so it travels with the
     # function to the executors.
@@ -220,28 +219,30 @@ def _block_products(block_size: int, max_blocks: int = 64):
             m[rows, cols] = np.concatenate([np.asarray(x, dtype=np.float64) for x in weights])
         return m
 
-    def emit(acc):
-        for (ba, bb), m in acc.items():
-            i, j = np.nonzero(m)
-            yield pd.DataFrame(
-                {"a": (ba * block_size + i).astype("int64"), "b": (bb * block_size + j).astype("int64"), "dot": m[i, j]}
-            )
+    def nearest(block: int, other: int, sums: np.ndarray) -> pd.DataFrame:
+        best = np.argsort(-sums, axis=1, kind="stable")[:, :k]
+        values = np.take_along_axis(sums, best, axis=1)
+        i, j = np.nonzero(values)
+        return pd.DataFrame({"a": block * block_size + i, "b": other * block_size + best[i, j], "similarity": values[i, j]})
+
+    def finish(pair: tuple[int, int], sums: np.ndarray) -> Iterator[pd.DataFrame]:
+        if pair[0] == pair[1]:
+            np.fill_diagonal(sums, 0.0)  # an author is not compared with itself
+        else:
+            yield nearest(pair[1], pair[0], sums.T)
+        yield nearest(*pair, sums)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple[int, int], np.ndarray] = {}
+        current, sums = None, None
         for batch in batches:
-            for (ba, bb), rows in batch.groupby(["block_a", "block_b"], sort=False):
-                if (ba, bb) not in acc and len(acc) >= max_blocks:
-                    yield from emit(acc)
-                    acc = {}
-                xa = dense(list(rows["ia"]), list(rows["wa"]))
-                xb = dense(list(rows["ib"]), list(rows["wb"]))
-                product = xa.T @ xb
-                if (ba, bb) in acc:
-                    acc[(ba, bb)] += product
-                else:
-                    acc[(ba, bb)] = product
-        yield from emit(acc)
+            for pair, rows in batch.groupby(["block_a", "block_b"]):
+                if pair != current:
+                    if current is not None:
+                        yield from finish(current, sums)
+                    current, sums = pair, np.zeros((block_size, block_size))
+                sums += dense(list(rows["ia"]), list(rows["wa"])).T @ dense(list(rows["ib"]), list(rows["wb"]))
+        if current is not None:
+            yield from finish(current, sums)
 
     return run
 
@@ -269,7 +270,7 @@ def author_similarity(
         .checkpoint()
     )
     norms = counts.groupBy("author_name").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_norm"))
-    # Dense author indices from 0, without a global window.
+    # Dense author indices from 0 in the order of names, without a global window.
     indexed = assign_offsets(norms.select("author_name"), "author_name", F.lit(-1).cast("bigint"), "idx").checkpoint()
     unit = (
         counts.join(norms, "author_name")
@@ -284,19 +285,13 @@ def author_similarity(
     left = packed.select("word", F.col("blk").alias("block_a"), F.col("v.i").alias("ia"), F.col("v.w").alias("wa"))
     right = packed.select("word", F.col("blk").alias("block_b"), F.col("v.i").alias("ib"), F.col("v.w").alias("wb"))
     pairs = left.join(right, "word", "inner").filter(F.col("block_a") <= F.col("block_b"))
-    # Spread each block pair over many tasks by a hash of the word, so a few
-    # block pairs (few authors) still use every core.
-    n_parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.withColumn("_shard", F.pmod(F.xxhash64("word"), F.lit(n_parts))).repartition(
-        n_parts, "block_a", "block_b", "_shard"
-    ).drop("word", "_shard")
-    dots = pairs.mapInPandas(_block_products(block_size), "a long, b long, dot double")
-    dots = dots.groupBy("a", "b").agg(F.sum("dot").alias("similarity"))
-    both = dots.unionByName(dots.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity"))
-    both = both.filter(F.col("a") != F.col("b")).distinct()
+    # All words of a block pair go through one task, one batch after another, so only
+    # the nearest authors leave it instead of a row for every two authors.
+    pairs = pairs.drop("word").repartition("block_a", "block_b").sortWithinPartitions("block_a", "block_b")
+    near = pairs.mapInPandas(_nearest_in_blocks(block_size, k), "a long, b long, similarity double")
     ia = indexed.select(F.col("idx").alias("a"), "author_name")
     ib = indexed.select(F.col("idx").alias("b"), F.col("author_name").alias("other_author"))
-    named_pairs = both.join(ia, "a").join(ib, "b").select("author_name", "other_author", "similarity")
+    named_pairs = near.join(ia, "a").join(ib, "b").select("author_name", "other_author", "similarity")
     # Authors sharing no word have similarity 0 and never meet in the product.
     # When fewer than k others share a word, the list is filled by name, so
     # the first 2k + 1 names by code point are enough padding for everyone.
