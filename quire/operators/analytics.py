@@ -31,6 +31,12 @@ def poems_with_authors(poems: DataFrame, authors: DataFrame) -> DataFrame:
     return poems.join(authors.select("author_id", "author_name"), "author_id", "inner")
 
 
+def lines_with_authors(lines: DataFrame, poems: DataFrame, authors: DataFrame) -> DataFrame:
+    """The lines of poems with a stored author, with ``author_name``, so that words
+    can be counted by author at once."""
+    return lines.join(poems_with_authors(poems.select("poem_id", "author_id"), authors).drop("author_id"), "poem_id")
+
+
 def length_distribution(poems: DataFrame) -> DataFrame:
     """Poems per length category, ranked by count (ties by category)."""
     counts = poems.groupBy(length_category("line_count").alias("length_category")).agg(
@@ -135,14 +141,8 @@ def time_word_categories(lines: DataFrame, poems: DataFrame, categories: dict[st
 
 def time_words_by_author(lines: DataFrame, poems: DataFrame, authors: DataFrame, vocabulary: Sequence[str] = TIME_WORDS) -> DataFrame:
     """Time-word occurrences per exact author name."""
-    hits = tk.words(lines, poems, keep=("poem_id",)).filter(F.col("word").isin(list(vocabulary)))
-    per_poem = tk.count_words(hits, by=("poem_id", "word"))
-    named = poems_with_authors(poems.select("poem_id", "author_id"), authors)
-    return (
-        per_poem.join(named, "poem_id", "inner")
-        .groupBy("author_name", "word")
-        .agg(F.sum("frequency").cast("bigint").alias("frequency"))
-    )
+    words = tk.words(lines_with_authors(lines, poems, authors), keep=("author_name",))
+    return tk.count_words(words.filter(F.col("word").isin(list(vocabulary))), by=("author_name", "word"))
 
 
 def theme_word_frequency(lines: DataFrame, poems: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -189,15 +189,8 @@ def word_diversity(lines: DataFrame, poems: DataFrame, max_lines: int = DIVERSIT
 
 def vocabulary_per_author(lines: DataFrame, poems: DataFrame, authors: DataFrame) -> DataFrame:
     """Tokens, distinct tokens and type-token ratio per exact author name."""
-    per_poem = tk.count_words(
-        tk.words(lines, poems, keep=("poem_id",)).filter(F.col("word") != ""), by=("poem_id", "word")
-    )
-    named = poems_with_authors(poems.select("poem_id", "author_id"), authors)
-    per_author_word = (
-        per_poem.join(named, "poem_id", "inner")
-        .groupBy("author_name", "word")
-        .agg(F.sum("frequency").alias("frequency"))
-    )
+    words = tk.words(lines_with_authors(lines, poems, authors), keep=("author_name",)).filter(F.col("word") != "")
+    per_author_word = tk.count_words(words, by=("author_name", "word"))
     out = per_author_word.groupBy("author_name").agg(
         F.sum("frequency").cast("bigint").alias("tokens"),
         F.count(F.lit(1)).alias("distinct_words"),
@@ -207,13 +200,8 @@ def vocabulary_per_author(lines: DataFrame, poems: DataFrame, authors: DataFrame
 
 def author_word_profile(lines: DataFrame, poems: DataFrame, authors: DataFrame, stop_words: DataFrame, k: int = 5) -> DataFrame:
     """Each author's ``k`` most frequent theme words."""
-    per_poem = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word"))
-    named = poems_with_authors(poems.select("poem_id", "author_id"), authors)
-    per_author = (
-        per_poem.join(named, "poem_id", "inner")
-        .groupBy("author_name", "word")
-        .agg(F.sum("frequency").cast("bigint").alias("frequency"))
-    )
+    authored = lines_with_authors(lines, poems, authors)
+    per_author = tk.count_words(tk.theme_words(authored, None, stop_words, keep=("author_name",)), by=("author_name", "word"))
     top = top_k_per_group(per_author, ["author_name"], [F.desc("frequency"), F.asc("word")], k)
     return top.select("author_name", "position", "word", "frequency")
 

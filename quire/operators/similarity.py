@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators import tokens as tk
-from quire.operators.analytics import poems_with_authors
+from quire.operators.analytics import lines_with_authors
 from quire.operators.ids import assign_offsets
 from quire.operators.ranking import top_k_per_group
 from quire.sources.storage import storage_root
@@ -257,18 +257,13 @@ def author_similarity(
 ) -> DataFrame:
     """For each author, the ``k`` other authors whose theme-word count
     vectors have the highest cosine similarity (ties by name)."""
-    per_poem = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word"))
-    named = poems_with_authors(poems.select("poem_id", "author_id"), authors)
+    authored = lines_with_authors(lines, poems, authors)
     # The counts feed the norms, the author index, the weights and the
     # padding: checkpoint them (one row per author and word) so the tokens
     # are made once.
     storage_root(lines.sparkSession)
-    counts = (
-        per_poem.join(named, "poem_id", "inner")
-        .groupBy("author_name", "word")
-        .agg(F.sum("frequency").cast("double").alias("c"))
-        .checkpoint()
-    )
+    per_author = tk.count_words(tk.theme_words(authored, None, stop_words, keep=("author_name",)), by=("author_name", "word"))
+    counts = per_author.select("author_name", "word", F.col("frequency").cast("double").alias("c")).checkpoint()
     norms = counts.groupBy("author_name").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("_norm"))
     # Dense author indices from 0 in the order of names, without a global window.
     indexed = assign_offsets(norms.select("author_name"), "author_name", F.lit(-1).cast("bigint"), "idx").checkpoint()

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import clean_line, has_ascii_alnum
 
-# Largest stop-word list that is broadcast to every task; a longer list is
-# joined with a shuffle instead.
-STOP_WORD_BROADCAST_LIMIT = 1_000_000
-
 
 def corpus_lines(lines: DataFrame, poems: DataFrame | None) -> DataFrame:
     """Lines whose poem_id is in ``poems`` (repeated rows kept).
@@ -65,13 +61,6 @@ def stop_word_set(stop_words: DataFrame) -> DataFrame:
     return stop_words.select(F.lower("word").alias("word")).where(F.col("word").isNotNull()).distinct()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``
-    rows; a larger table is left to a shuffled join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def is_theme_word(word: Column | str = "word") -> Column:
     """The token-shape part of the theme-word rule: more than 2 characters, no
     ASCII apostrophe and no final comma (the stop-word test is a join)."""
@@ -80,9 +69,10 @@ def is_theme_word(word: Column | str = "word") -> Column:
 
 
 def drop_stop_words(df: DataFrame, stop_words: DataFrame, word: str = "word") -> DataFrame:
-    """Remove rows whose ``word`` is a stop word of any list, case ignored."""
-    stops = broadcast_if_small(stop_word_set(stop_words), STOP_WORD_BROADCAST_LIMIT)
-    stops = stops.withColumnRenamed("word", "_stop")
+    """Remove rows whose ``word`` is a stop word of any list, case ignored.
+
+    Spark broadcasts the list when its files are small."""
+    stops = stop_word_set(stop_words).withColumnRenamed("word", "_stop")
     return df.join(stops, F.lower(F.col(word)) == F.col("_stop"), "left_anti")
 
 

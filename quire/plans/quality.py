@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.operators import quality
+from quire.operators import misspelt, quality
 from quire.sources.corpus import open_corpus
 
 
@@ -41,3 +41,9 @@ def titles_to_fetch(spark: SparkSession, path: str) -> DataFrame:
     """The resume point of the lookup job after a stopped or partial run."""
     c = open_corpus(spark, path)
     return quality.titles_to_fetch(c.title_catalog, c.responses, c.poems)
+
+
+def misspelt_author_names(spark: SparkSession, path: str) -> DataFrame:
+    """Names that are probably a stored author's, written with one slip."""
+    c = open_corpus(spark, path)
+    return misspelt.misspelt_author_names(c.author_catalog, c.table("archive_poems"), c.authors)
