@@ -1,76 +1,119 @@
 """Exact duplicates through an extendible hash index on shared files.
 
 The index maps the 64-bit hash of a text to the entries of the texts that have
-it.  Its directory starts with one bucket for the whole hash range; a bucket
-with more keys than its capacity is split by the next bit of the hash, doubling
-the directory where needed.  Copies count as one key, so a text that makes up a
+it.  A directory of 2 ** depth slots, one for each value of the hash's highest
+bits, names the bucket of every hash.  Where a bucket holds more keys than its
+capacity it is split in two by the next bit, and the directory doubles until that
+bit has slots of its own.  Copies count as one key, so a text that makes up a
 third of the corpus does not overfill anything.
 
-The tasks that own a bucket's keys group by hash and text.  Grouping by the text
-compares it byte by byte, so texts that share a hash become separate entries in
-the same chain.  Copies are merged before the shuffle.
+Every bucket has its own folder of files.  A lookup asks the directory for the
+buckets of its texts and reads no other files, so a small delivery can be held
+against the index of a large corpus (``find_copies``).
+
+Equal texts are found by grouping by the text itself, which compares it byte by
+byte; texts that share a hash become separate entries in the same chain.  Copies
+are merged before the shuffle.
 
 Only DataFrame functions are used; texts are never collected.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.tables import stored, whole_text
+from quire.llm.tables import whole_text
+from quire.sources.storage import new_version_path
+
+#: Keys that a bucket holds before it is split.
+CAPACITY = 1 << 16
+
+
+@dataclass(frozen=True)
+class Directory:
+    """The bucket of each slot.  A bucket is numbered by its first slot."""
+
+    depth: int
+    slots: tuple[int, ...]
+
+    def bucket(self, key: Column) -> Column:
+        """The bucket of a hash."""
+        return F.get(F.from_json(F.lit(str(list(self.slots))), "array<int>"), slot_of(key, self.depth))
+
 
-#: The directory never grows beyond 2 ** DEPTH slots, so it is small enough to send to every task.
-DEPTH = 12
+@dataclass(frozen=True)
+class TextIndex:
+    """``entries`` has a row for each different text: bucket, key, text_sha256,
+    keep_id and group_size."""
 
+    directory: Directory
+    entries: DataFrame
 
-def split_buckets(keys_per_slot: dict[int, int], capacity: int, depth: int = DEPTH) -> list[int]:
-    """The first slot of each bucket, after splitting every bucket that holds
-    more than ``capacity`` keys, down to single slots."""
-    starts, todo = [], [(0, 1 << depth, sorted(keys_per_slot.items()))]
+
+def slot_of(key: Column, depth: int) -> Column:
+    """The directory slot of a hash: its highest bits."""
+    return F.shiftrightunsigned(key, 64 - depth).cast("int") if depth else F.lit(0)
+
+
+def split_buckets(keys_per_slot: dict[int, int], capacity: int, depth: int) -> Directory:
+    """The directory after every bucket with more than ``capacity`` keys was split,
+    down to single slots."""
+    slots, todo = [0] * (1 << depth), [(0, 1 << depth, sorted(keys_per_slot.items()))]
     while todo:
-        first, width, slots = todo.pop()
-        if width == 1 or sum(n for _, n in slots) <= capacity:
-            starts.append(first)
+        first, width, held = todo.pop()
+        if width == 1 or sum(n for _, n in held) <= capacity:
+            slots[first : first + width] = [first] * width
             continue
         half = first + width // 2
-        todo.append((first, width // 2, [x for x in slots if x[0] < half]))
-        todo.append((half, width // 2, [x for x in slots if x[0] >= half]))
-    return sorted(starts)
+        todo.append((first, width // 2, [x for x in held if x[0] < half]))
+        todo.append((half, width // 2, [x for x in held if x[0] >= half]))
+    return Directory(depth, tuple(slots))
 
 
-def slot_of(key: Column) -> Column:
-    """The directory slot of a hash: its highest bits."""
-    return F.shiftrightunsigned(key, 64 - DEPTH).cast("int")
+def grow_directory(keys: DataFrame, capacity: int) -> Directory:
+    """Double the directory until no bucket of the distinct ``key`` is overfull.
 
+    Hashes lie evenly, so about four slots for each ``capacity`` keys are enough and
+    the first count nearly always settles it.  Only counts of slots reach the driver.
+    """
+    depth = max(0, (4 * keys.count() // capacity).bit_length())
+    while True:
+        counts = keys.groupBy(slot_of(F.col("key"), depth).alias("slot")).count().collect()
+        if all(r["count"] <= capacity for r in counts):
+            return split_buckets({r["slot"]: r["count"] for r in counts}, capacity, depth)
+        depth += 1
 
-def directory_bucket(starts: list[int], key: Column) -> Column:
-    """The bucket of a hash, looked up in the directory: a constant array with the bucket of each slot."""
-    buckets, current = [], -1
-    following = iter([*starts, 1 << DEPTH])
-    change = next(following)
-    for slot in range(1 << DEPTH):
-        if slot == change:
-            current, change = current + 1, next(following)
-        buckets.append(current)
-    return F.get(F.from_json(F.lit(str(buckets)), "array<int>"), slot_of(key))
 
+def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> TextIndex:
+    """Write the index of a table of texts to the shared folder.
 
-def build_index(docs: DataFrame, doc_id: str, text: str, capacity: int = 1 << 16) -> DataFrame:
-    """The index on shared files: bucket, key, text_sha256, keep_id and
-    group_size, one row for each different text.  Of equal texts the largest id
-    is the ``keep_id``."""
+    Of equal texts the largest id is the ``keep_id``."""
+    spark, path = docs.sparkSession, new_version_path(docs.sparkSession, "llm-text-index")
     keyed = docs.select(F.col(doc_id).alias("_id"), whole_text(text).alias("_text"))
-    keyed = keyed.withColumn("key", F.xxhash64("_text"))
-    slots = keyed.select("key").distinct().groupBy(slot_of(F.col("key")).alias("slot")).count()
-    starts = split_buckets({r["slot"]: r["count"] for r in slots.collect()}, capacity)  # at most 2 ** DEPTH rows
     chains = (
-        keyed.groupBy(directory_bucket(starts, F.col("key")).alias("bucket"), "key", "_text")
+        keyed.groupBy(F.xxhash64("_text").alias("key"), "_text")
         .agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("bucket", "key", F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size")
+        .select("key", F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    # Files hold contiguous key ranges, so a later lookup reads only the files of its buckets.
-    return stored(chains.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "text-index")
+    chains.write.parquet(f"{path}/chains")
+    chains = spark.read.schema(chains.schema).parquet(f"{path}/chains")
+    directory = grow_directory(chains.select("key").distinct(), capacity)
+    # Tasks own ranges of keys, so each writes the files of few buckets.
+    owned = chains.withColumn("bucket", directory.bucket(F.col("key"))).repartitionByRange("key").sortWithinPartitions("bucket", "key")
+    owned.write.partitionBy("bucket").parquet(f"{path}/buckets")
+    return TextIndex(directory, spark.read.schema(owned.schema).parquet(f"{path}/buckets"))
+
+
+def find_copies(docs: DataFrame, index: TextIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The id of each document whose text is in the index, with the entry's ``keep_id``
+    and ``group_size``.  Only the files of the buckets that its texts fall into are read."""
+    probes = docs.select(doc_id, *_probe(text)).withColumn("bucket", index.directory.bucket(F.col("key")))
+    asked = [r["bucket"] for r in probes.select("bucket").distinct().collect()]  # at most one for each slot
+    found = probes.join(index.entries.filter(F.col("bucket").isin(asked)), ["bucket", "key", "text_sha256"])
+    return found.select(doc_id, "keep_id", "group_size")
 
 
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -83,7 +126,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     empty result.
     """
     probes = docs.select(doc_id, *_probe(text))
-    found = probes.join(build_index(docs, doc_id, text), ["key", "text_sha256"])
+    found = probes.join(build_index(docs, doc_id, text).entries, ["key", "text_sha256"])
     return found.select(
         doc_id, "keep_id", "group_size", F.col(doc_id).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
@@ -98,7 +141,7 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     The row with the largest id stays; of rows that repeat that id, any one.
     """
-    index = build_index(docs, doc_id, text).select("key", "text_sha256", "keep_id")
+    index = build_index(docs, doc_id, text).entries.select("key", "text_sha256", "keep_id")
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), *_probe(text))
     # The id is part of the join key, so a text with very many copies is spread over all tasks.
     same = (rows["key"] == index["key"]) & (rows["text_sha256"] == index["text_sha256"]) & rows["id"].eqNullSafe(index["keep_id"])
