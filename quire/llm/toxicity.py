@@ -27,6 +27,7 @@ from quire.llm.tables import stored, whole_text
 
 #: Labelled texts that the lexicon and the trees are fitted on, at most.
 SAMPLE = 20_000
+#: Terms that the lexicon holds, at most: those in the most toxic texts of the sample.
 LEXICON_TERMS = 5_000
 #: Lengths in bytes of the word beginnings that the lexicon may hold.
 BEGINNINGS = (4, 5, 6)
