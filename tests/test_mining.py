@@ -74,6 +74,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert strong and sum(p in got for p in strong) >= 0.95 * len(strong)
 
 
+def test_common_words_alone_make_no_candidates(spark):
+    rng = random.Random(4)
+    common = " ".join(f"c{i}" for i in range(20))
+    texts = {pid: [common, " ".join(f"r{rng.randrange(10**6)}" for _ in range(12))] for pid in range(1, 121)}
+    texts[200] = [common, texts[1][1].rsplit(" ", 1)[0]]  # one word fewer than poem 1
+    lines, poems = _corpus(spark, texts)
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # each poem spans several batches
+    try:
+        sketched = similarity.sketched_poems(lines, poems, 10, bands=27, rows_per_band=6).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert sorted(r.poem_id for r in sketched) == sorted(texts)
+    keys = {r.poem_id: set(r["keys"]) for r in sketched}
+    met = sum(bool(keys[a] & keys[b]) for a in keys for b in keys if a < b)
+    found = {(r.poem_a, r.poem_b) for r in similarity.candidate_pairs(spark.createDataFrame(sketched), 0.7).collect()}
+    assert met > 1000 and (1, 200) in found and len(found) < met / 100
+
+
 def test_shared_line_clusters_are_components(spark):
     long_a = "the river keeps the lamps of evening burning low"
     long_b = "and every bell along the harbour answers once"
