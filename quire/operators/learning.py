@@ -18,6 +18,7 @@ the same length however many words the corpus has.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from quire.operators import analytics as an
 from quire.operators import tokens as tk
 from quire.operators.ranking import top_k, top_k_per_group
-from quire.sources.storage import storage_root
+from quire.sources.storage import storage_root, write_version
 
 
 def attribution_candidates(poems: DataFrame, authors: DataFrame, n_authors: int) -> DataFrame:
@@ -124,15 +125,16 @@ def theme_topics(
     Every theme word counts: for the fit, words are hashed to ``slots``.  A topic's top
     words are those that occur most in it, each word's occurrences in a poem shared out
     by the poem's mix."""
-    # LDA makes one pass per iteration; start it from checkpointed counts and vectors.
-    storage_root(lines.sparkSession)
-    tf = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word")).checkpoint()
+    # LDA makes one pass per iteration; start it from stored counts and vectors.
+    counts = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word"))
+    tf = write_version(counts, "theme_counts")
     slot = F.pmod(F.xxhash64("word"), F.lit(slots)).cast("int")
     entries = tf.groupBy("poem_id", slot.alias("term")).agg(F.sum("frequency").cast("double").alias("frequency"))
     per_poem = entries.groupBy("poem_id").agg(F.array_sort(F.collect_list(F.struct("term", "frequency"))).alias("_entries"))
-    docs = per_poem.select("poem_id", array_to_vector(_spread("_entries", slots)).alias("features")).checkpoint()
+    docs = write_version(_sparse(per_poem.select("poem_id", array_to_vector(_spread("_entries", slots)).alias("_all"))), "theme_vectors")
     model = LDA(k=topics, maxIter=max_iter, seed=seed, optimizer="online").fit(docs)
-    mix = model.transform(docs).select("poem_id", vector_to_array("topicDistribution").alias("mix")).checkpoint()
+    mix = model.transform(docs).select("poem_id", vector_to_array("topicDistribution").alias("mix"))
+    mix = write_version(mix, "theme_mixes")
 
     shares = [F.sum(F.col("frequency") * F.get("mix", F.lit(t))).alias(str(t)) for t in range(topics)]
     per_word = tf.join(mix, "poem_id").groupBy("word").agg(*shares)
@@ -145,6 +147,12 @@ def theme_topics(
     return each.join(F.broadcast(words), "topic").select("poem_id", F.col("topic").cast("int").alias("topic"), "weight", "topic_words")
 
 
+def _sparse(vectors: DataFrame) -> DataFrame:
+    """(poem_id, features): the vectors ``_all`` in their shorter form.  LDA works through
+    every stored slot of a vector, so zeros would cost as much as words."""
+    return VectorAssembler(inputCols=["_all"], outputCol="features").transform(vectors).select("poem_id", "features")
+
+
 def _spread(entries: str, slots: int) -> Column:
     """An array of ``slots`` numbers from sorted (term, frequency) entries, 0 between them."""
     terms = F.col(entries)["term"]

@@ -12,6 +12,8 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from quire.operators import analytics as an
@@ -250,6 +252,13 @@ def test_attribution_accuracy(spark, sf001):
     assert learning.attribution_accuracy(pred, c.poems, c.authors).first().accuracy >= 0.6
 
 
+def test_theme_vectors_hold_no_zeros(spark):
+    entries = spark.createDataFrame([(1, [(3, 2.0), (700, 1.0)])], "poem_id long, e array<struct<term:int,frequency:double>>")
+    vectors = entries.select("poem_id", array_to_vector(learning._spread("e", 1024)).alias("_all"))
+    assert learning._sparse(vectors).first().features == SparseVector(1024, {3: 2.0, 700: 1.0})
+    assert isinstance(learning._sparse(vectors).first().features, SparseVector)
+
+
 def test_theme_topics_shape(spark):
     rng = random.Random(11)
     texts = {pid: _random_poem(rng, 4, 6) for pid in range(1, 31)}
