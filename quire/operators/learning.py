@@ -126,8 +126,8 @@ def theme_topics(
     words are those that occur most in it, each word's occurrences in a poem shared out
     by the poem's mix."""
     # LDA makes one pass per iteration; start it from stored counts and vectors.
-    counts = tk.count_words(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), by=("poem_id", "word"))
-    tf = write_version(counts, "theme_counts")
+    words = tk.dealt_by_poem_word(tk.theme_words(lines, poems, stop_words, keep=("poem_id",)), lines)
+    tf = write_version(tk.count_words(words, by=("poem_id", "word")), "theme_counts")
     slot = F.pmod(F.xxhash64("word"), F.lit(slots)).cast("int")
     entries = tf.groupBy("poem_id", slot.alias("term")).agg(F.sum("frequency").cast("double").alias("frequency"))
     per_poem = entries.groupBy("poem_id").agg(F.array_sort(F.collect_list(F.struct("term", "frequency"))).alias("_entries"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -76,6 +77,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert strong and sum(p in got for p in strong) >= 0.95 * len(strong)
 
 
+@pytest.mark.parametrize("count", [an.word_counts, similarity.poem_word_sets])
+def test_words_are_counted_in_more_tasks_where_more_tasks_read_lines(spark, count):
+    lines, poems = _corpus(spark, {1: ["one two two", "two three"], 2: ["two"]})
+    plans = [count(lines.repartition(n), poems)._jdf.queryExecution().executedPlan().toString() for n in (2, 5)]
+    dealt = [re.findall(r"hashpartitioning\(poem_id#\d+L, word#\d+, (\d+)\), REPARTITION_BY_NUM", plan) for plan in plans]
+    assert dealt == [["16"], ["40"]]
+
+
 def test_common_words_alone_make_no_candidates(spark):
     rng = random.Random(4)
     common = " ".join(f"c{i}" for i in range(20))
