@@ -77,7 +77,7 @@ def test_near_duplicates_match_brute_force(spark):
     assert strong and sum(p in got for p in strong) >= 0.95 * len(strong)
 
 
-@pytest.mark.parametrize("count", [an.word_counts, similarity.poem_word_sets])
+@pytest.mark.parametrize("count", [an.word_counts, an.word_diversity, similarity.poem_word_sets])
 def test_words_are_counted_in_more_tasks_where_more_tasks_read_lines(spark, count):
     lines, poems = _corpus(spark, {1: ["one two two", "two three"], 2: ["two"]})
     plans = [count(lines.repartition(n), poems)._jdf.queryExecution().executedPlan().toString() for n in (2, 5)]
