@@ -32,3 +32,9 @@ def test_few_removed_lines_are_found_without_sending_texts(spark, capsys):
         (4, "repeated_position", 3),
         (5, "missing_poem", None),
     ]
+
+
+def test_lines_of_a_first_load_are_read_without_a_join(spark, sf0001, capsys):
+    loaded = load.ingest(open_corpus(spark, sf0001)).corpus
+    assert "Join" not in plan_of(loaded.lines, capsys)
+    assert loaded.lines.select("line_id").distinct().count() == loaded.lines.count()
