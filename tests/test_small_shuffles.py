@@ -38,3 +38,10 @@ def test_lines_of_a_first_load_are_read_without_a_join(spark, sf0001, capsys):
     loaded = load.ingest(open_corpus(spark, sf0001)).corpus
     assert "Join" not in plan_of(loaded.lines, capsys)
     assert loaded.lines.select("line_id").distinct().count() == loaded.lines.count()
+
+
+def test_words_are_sent_from_small_pieces(spark, capsys):
+    points = analytics.word_diversity(*small_tables(spark))
+    below = plan_of(points, capsys).split("Generate", 1)[1]
+    assert "hashpartitioning(poem_id" in below
+    assert sorted(map(tuple, points.collect())) == [(1, 2, 5), (2, 1, 4)]
