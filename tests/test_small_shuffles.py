@@ -45,3 +45,9 @@ def test_words_are_sent_from_small_pieces(spark, capsys):
     below = plan_of(points, capsys).split("Generate", 1)[1]
     assert "hashpartitioning(poem_id" in below
     assert sorted(map(tuple, points.collect())) == [(1, 2, 5), (2, 1, 4)]
+
+
+def test_correlation_sends_words_from_small_pieces(spark, capsys):
+    found = charts.length_diversity_correlation(analytics.word_diversity(*small_tables(spark)))
+    assert "hashpartitioning(poem_id" in plan_of(found, capsys).split("Generate", 1)[1]
+    assert tuple(found.collect()[0]) == (2, 1.0)
