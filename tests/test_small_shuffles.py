@@ -51,3 +51,21 @@ def test_correlation_sends_words_from_small_pieces(spark, capsys):
     found = charts.length_diversity_correlation(analytics.word_diversity(*small_tables(spark)))
     assert "hashpartitioning(poem_id" in plan_of(found, capsys).split("Generate", 1)[1]
     assert tuple(found.collect()[0]) == (2, 1.0)
+
+
+def test_author_blocks_grow_with_the_authors(spark, monkeypatch):
+    n = 23
+    authors = spark.createDataFrame([(i, f"Author {i:02}") for i in range(n)], "author_id long, author_name string")
+    poems = spark.createDataFrame([(i, i, f"Poem {i}", 1, None) for i in range(n)], POEMS)
+    texts = [" ".join(f"word{j}" for j in range(1, 9) if i % j == 0) for i in range(n)]
+    lines = spark.createDataFrame([(i, i, 1, text) for i, text in enumerate(texts)], LINES)
+    stops = spark.createDataFrame([("the", "short")], "word string, list_name string")
+
+    def found() -> list:
+        rows = similarity.author_similarity(lines, poems, authors, stops).collect()
+        return sorted((r.author_name, r.position, r.other_author, round(r.similarity, 9)) for r in rows)
+
+    whole = found()
+    monkeypatch.setattr(similarity, "SMALLEST_BLOCK", 2)
+    monkeypatch.setattr(similarity, "AUTHOR_BLOCKS", 4)
+    assert len(whole) == 3 * n and found() == whole
