@@ -69,3 +69,14 @@ def test_author_blocks_grow_with_the_authors(spark, monkeypatch):
     monkeypatch.setattr(similarity, "SMALLEST_BLOCK", 2)
     monkeypatch.setattr(similarity, "AUTHOR_BLOCKS", 4)
     assert len(whole) == 3 * n and found() == whole
+
+
+def test_overdue_lookups_keep_no_state(spark, tmp_path):
+    # Lookups made up for this test: a retry in time, one too late, one at the same moment and a repeated row.
+    rows = [(1, 500, "10:00"), (1, 200, "10:30"), (2, 500, "10:00"), (2, 200, "11:30"), (3, 404, "10:00"), (3, 200, "10:00"), (4, 500, "10:00"), (4, 500, "10:00")]
+    made = spark.createDataFrame([(seq, f"T{seq}", status, None, f"2024-01-01 {at}:00") for seq, status, at in rows], "seq long, request_title string, status int, body string, fetched_at string")
+    made.withColumn("fetched_at", made.fetched_at.cast("timestamp")).write.parquet(str(tmp_path / "responses.parquet"))
+    work = str(tmp_path / "work")
+    found = lookups.overdue_lookups(spark, str(tmp_path), work).collect()
+    assert sorted((r.seq, r.status, r.recovered_at and r.recovered_at.minute) for r in found) == [(2, 500, 30), (3, 404, None), (4, 500, None)]
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
