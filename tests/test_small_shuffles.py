@@ -71,6 +71,12 @@ def test_author_blocks_grow_with_the_authors(spark, monkeypatch):
     assert len(whole) == 3 * n and found() == whole
 
 
+def test_only_lines_of_the_archive_are_compared(spark):
+    lines, poems = small_tables(spark)
+    sets = spark.createDataFrame([(7, "soft rain falls"), (7, "lost"), (8, "unheard")], "poem_id long, line string")
+    assert [tuple(r) for r in archive.met_lines(lines, poems, sets).collect()] == [(1, "soft rain falls")]
+
+
 def test_overdue_lookups_keep_no_state(spark, tmp_path):
     # Lookups made up for this test: a retry in time, one too late, one at the same moment and a repeated row.
     rows = [(1, 500, "10:00"), (1, 200, "10:30"), (2, 500, "10:00"), (2, 200, "11:30"), (3, 404, "10:00"), (3, 200, "10:00"), (4, 500, "10:00"), (4, 500, "10:00")]
