@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from quire.operators import analytics, archive, charts, repair, similarity
+from quire.operators import analytics, archive, charts, refresh, repair, similarity
 from quire.plans import load
 from quire.sources.corpus import open_corpus
 from quire.streaming import lookups
@@ -34,6 +34,16 @@ def test_few_removed_lines_are_found_without_sending_texts(spark, capsys):
     ]
 
 
+def test_only_lines_of_refreshed_poems_are_sent(spark, capsys):
+    lines, _ = small_tables(spark)
+    matched = spark.createDataFrame([(1, 1, ["Soft rain falls", "on the town"], None)], "seq long, poem_id long, lines array<string>, reason string")
+    changes = refresh.line_changes(matched, lines)
+    assert "BroadcastHashJoin [poem_id" in plan_of(changes, capsys)
+    assert [(r.line_id, r.change, r.new_content) for r in changes.collect()] == [(2, "changed", "on the town")]
+    rows, gone = refresh.rewritten_lines(lines, changes)
+    assert [tuple(r) for r in rows.collect()] == [(2, 1, 2, "on the town")] and [r.line_id for r in gone.collect()] == [2]
+
+
 def test_lines_of_a_first_load_are_read_without_a_join(spark, sf0001, capsys):
     loaded = load.ingest(open_corpus(spark, sf0001)).corpus
     assert "Join" not in plan_of(loaded.lines, capsys)
