@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from quire.operators import analytics, archive, charts, refresh, repair, similarity
-from quire.plans import load
+from quire.plans import load, update
 from quire.sources.corpus import open_corpus
 from quire.streaming import lookups
 
@@ -44,6 +44,23 @@ def test_only_lines_of_refreshed_poems_are_sent(spark, capsys):
     assert [tuple(r) for r in rows.collect()] == [(2, 1, 2, "on the town")] and [r.line_id for r in gone.collect()] == [2]
 
 
+def test_theme_words_are_counted_without_sending_texts(spark, tmp_path, capsys):
+    lines, poems = small_tables(spark)
+    more = spark.range(10, 20000).selectExpr("id poem_id", "1L author_id", "concat('Poem ', id) poem_title", "0 line_count", "NULL source_title")
+    stops = spark.createDataFrame([("the", "short")], "word string, list_name string")
+    for name, table in {"poem_lines": lines, "poems": poems.unionByName(more), "stop_words": stops}.items():
+        table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        counts = update.theme_counts(open_corpus(spark, str(tmp_path)))
+        assert "hashpartitioning(poem_id" not in plan_of(counts, capsys)
+        found = dict(map(tuple, counts.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {"soft": 2, "rain": 1, "falls": 2, "town": 1, "white": 1, "snow": 1, "again": 1}
+
+
 def test_lines_of_a_first_load_are_read_without_a_join(spark, sf0001, capsys):
     loaded = load.ingest(open_corpus(spark, sf0001)).corpus
     assert "Join" not in plan_of(loaded.lines, capsys)
