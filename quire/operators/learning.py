@@ -126,7 +126,7 @@ def theme_topics(
     words are those that occur most in it, each word's occurrences in a poem shared out
     by the poem's mix."""
     # LDA makes one pass per iteration; start it from stored counts and vectors.
-    words = tk.dealt_by_poem_word(tk.theme_words(tk.in_pieces(lines), poems, stop_words, keep=("poem_id",)), lines)
+    words = tk.words_by_poem(lambda part: tk.theme_words(part, poems, stop_words), lines)
     tf = write_version(tk.count_words(words, by=("poem_id", "word")), "theme_counts")
     slot = F.pmod(F.xxhash64("word"), F.lit(slots)).cast("int")
     entries = tf.groupBy("poem_id", slot.alias("term")).agg(F.sum("frequency").cast("double").alias("frequency"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from quire.operators import analytics, archive, charts, refresh, repair, similarity
+from quire.operators import analytics, archive, charts, refresh, repair, similarity, tokens
 from quire.plans import load, update
 from quire.sources.corpus import open_corpus
 from quire.streaming import lookups
@@ -80,6 +80,15 @@ def test_correlation_sends_words_from_small_pieces(spark, capsys):
     assert tuple(found.collect()[0]) == (2, 1.0)
 
 
+def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    # Read by one task, as a long table in few files would be.
+    lines = spark.range(100).selectExpr("id line_id", "id % 7 poem_id", "CAST(id AS INT) line_number", "'Soft rain' line_content").coalesce(1)
+    monkeypatch.setattr(tokens, "TASK_LINES", 1)
+    dealt = tokens.words_by_poem(tokens.words, lines)
+    assert dealt.rdd.getNumPartitions() == 101
+    assert dealt.count() == 200
+
+
 def test_author_blocks_grow_with_the_authors(spark, monkeypatch):
     n = 23
     authors = spark.createDataFrame([(i, f"Author {i:02}") for i in range(n)], "author_id long, author_name string")
