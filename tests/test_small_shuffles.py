@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from quire.operators import analytics, archive, charts, refresh, repair, similarity, tokens
+from quire.operators import analytics, archive, charts, mentions, refresh, repair, similarity, tokens
 from quire.plans import load, update
 from quire.sources.corpus import open_corpus
 from quire.streaming import lookups
@@ -113,6 +113,16 @@ def test_only_lines_of_the_archive_are_compared(spark):
     assert [tuple(r) for r in archive.met_lines(lines, poems, sets).collect()] == [(1, "soft rain falls")]
 
 
+def test_only_lines_with_a_likely_title_are_sent(spark, capsys):
+    lines, poems = small_tables(spark)
+    titled = spark.createDataFrame([(1, 1, "Soft Town", 2, None), (2, 2, "White Snow!", 1, None), (3, 2, "Snow falls", 0, None)], POEMS)
+    found = mentions.title_mentions(titled, lines)
+    plan = plan_of(found, capsys)
+    assert "Generate" not in plan and "Exchange" not in plan.split("MapInArrow", 1)[1].split("Scan", 1)[0]
+    assert [tuple(r) for r in found.collect()] == [("snow falls", 1, 1)]
+    assert mentions.title_mentions(poems.limit(0), lines).count() == mentions.title_mentions(titled, lines.limit(0)).count() == 0
+
+
 def test_overdue_lookups_keep_no_state(spark, tmp_path):
     # Lookups made up for this test: a retry in time, one too late, one at the same moment and a repeated row.
     rows = [(1, 500, "10:00"), (1, 200, "10:30"), (2, 500, "10:00"), (2, 200, "11:30"), (3, 404, "10:00"), (3, 200, "10:00"), (4, 500, "10:00"), (4, 500, "10:00")]
