@@ -61,6 +61,12 @@ def test_theme_words_are_counted_without_sending_texts(spark, tmp_path, capsys):
     assert found == {"soft": 2, "rain": 1, "falls": 2, "town": 1, "white": 1, "snow": 1, "again": 1}
 
 
+def test_corpus_words_are_counted_without_sorting_the_lines(spark, capsys):
+    counts = analytics.corpus_word_counts(*small_tables(spark))
+    assert "poem_id" not in "".join(x for x in plan_of(counts, capsys).splitlines() if "Sort " in x or "hashpartitioning" in x)
+    assert dict(map(tuple, counts.collect())) == {"soft": 2, "rain": 1, "falls": 2, "on": 1, "the": 1, "town": 1, "white": 1, "snow": 1, "again": 1}
+
+
 def test_lines_of_a_first_load_are_read_without_a_join(spark, sf0001, capsys):
     loaded = load.ingest(open_corpus(spark, sf0001)).corpus
     assert "Join" not in plan_of(loaded.lines, capsys)
